@@ -101,3 +101,36 @@ def daily_ate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily and cumulative visit effect by UTC assignment date."""
     rows = usable(spark, base_dir)
     return ex.cumulative_effect_by(rows, utc_date("assigned_at"), "assignment_date")
+
+
+# ---------------------------------------------------------------- profiles and data rules
+
+def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution profile of each feature over the raw export, with missing and non-finite counts."""
+    from effectlab.operators.profile import feature_summary as summary
+    return summary(read_table(spark, base_dir, "trial_users"), FEATURES)
+
+
+def approx_feature_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles of every feature in one pass, for monitoring at scale."""
+    from effectlab.operators.profile import approx_deciles
+    return approx_deciles(read_table(spark, base_dir, "trial_users"), FEATURES)
+
+
+def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation between every pair of features over usable rows."""
+    from effectlab.operators.profile import feature_correlation as corr
+    return corr(usable(spark, base_dir), FEATURES)
+
+
+def trial_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows and users breaking each data rule."""
+    from effectlab.operators.profile import quality_flags, quality_report
+    return quality_report(quality_flags(read_table(spark, base_dir, "trial_users"), FEATURES))
+
+
+def stratified_subsample(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    """A reproducible training subsample of n users keeping each arm-by-visit cell's share."""
+    from effectlab.operators.split import stratified_subsample as subsample
+    rows = subsample(usable(spark, base_dir), n, seed)
+    return rows.select("user_id", "treatment", "visit", "conversion", *FEATURES)
