@@ -59,22 +59,22 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
         tagged = tagged.withColumn("_sub", F.lit(0).cast("long"))
     tagged = tagged.drop("_bounds")
     unit = keys + ["_bucket", "_sub"]
-    totals = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_n"),
+    totals = tagged.groupBy(*unit).agg(F.count(F.lit(1)).alias("_rt_rows"),
                                         *[F.sum(s).alias(f"_t_{s}") for s in sums])
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.partitionBy(*keys).orderBy(bucket_order, F.col("_sub").asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*unit, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+    offsets = totals.select(*unit, F.coalesce(F.sum("_rt_rows").over(before), F.lit(0)).alias("_rt_off_rows"),
                             *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}")
                               for s in sums])
     value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     inside = Window.partitionBy(*unit).orderBy(value_order, F.col("_tb").asc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(offsets, unit).withColumn("_pos", F.col("_off_n") + F.row_number().over(
+    out = tagged.join(offsets, unit).withColumn("_pos", F.col("_rt_off_rows") + F.row_number().over(
         Window.partitionBy(*unit).orderBy(value_order, F.col("_tb").asc())))
     for s in sums:
         out = out.withColumn(f"cum_{s}", F.col(f"_off_{s}") + F.sum(s).over(inside))
-    drop = ["_bucket", "_sub", "_tb", "_off_n"] + [f"_off_{s}" for s in sums]
+    drop = ["_bucket", "_sub", "_tb", "_rt_off_rows"] + [f"_off_{s}" for s in sums]
     if keys == ["_all"]:
         drop.append("_all")
     return out.drop(*drop)
@@ -87,7 +87,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value_col: str, probs: list[
     Returns (keys..., p, n, q) where q interpolates the sorted values at
     positions floor and ceil of p*(n-1).  The value must be non-null.  Only
     the rows inside a bracket of about 6/accuracy of each group are ranked, so
-    no task holds a whole group.
+    no task holds a whole large group; a bracket is at least two ranks wider
+    than the sketch's rank error on each side (groups under ~accuracy rows are
+    ranked whole).
     """
     df, keys = _keys_or_const(df, keys)
     base = df.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -99,8 +101,9 @@ def exact_quantiles(df: DataFrame, keys: list[str], value_col: str, probs: list[
     inf = float("inf")
     structs = []
     for i, p in enumerate(probs):
-        lo = F.lit(-inf) if p - margin <= 0 else F.col("_b")[i]
-        hi = F.lit(inf) if p + margin >= 1 else F.col("_b")[len(probs) + i]
+        small = F.col("_n") * margin < 2
+        lo = F.lit(-inf) if p - margin <= 0 else F.when(small, F.lit(-inf)).otherwise(F.col("_b")[i])
+        hi = F.lit(inf) if p + margin >= 1 else F.when(small, F.lit(inf)).otherwise(F.col("_b")[len(probs) + i])
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         structs.append(F.struct(F.lit(float(p)).alias("p"), lo.alias("_lo"), hi.alias("_hi"),
                                 F.floor(pos).cast("long").alias("_klo"), F.ceil(pos).cast("long").alias("_khi"),
