@@ -8,7 +8,7 @@ WITH l AS (
   UNION ALL SELECT 'class_transformation', treatment, outcome, class_transformation FROM score_sheet WHERE split = 'test'
   UNION ALL SELECT 'causal_forest', treatment, outcome, causal_forest FROM score_sheet WHERE split = 'test'),
 f AS (SELECT * FROM l WHERE score IS NOT NULL AND NOT isnan(score))
-SELECT strategy, 0.1 AS fraction, quantile_cont(score, 0.9) AS threshold FROM f GROUP BY strategy
+SELECT strategy, CAST(0.1 AS DOUBLE) AS fraction, quantile_cont(score, 0.9) AS threshold FROM f GROUP BY strategy
 UNION ALL SELECT strategy, 0.2, quantile_cont(score, 0.8) FROM f GROUP BY strategy
 UNION ALL SELECT strategy, 0.3, quantile_cont(score, 0.7) FROM f GROUP BY strategy
 UNION ALL SELECT strategy, 0.5, quantile_cont(score, 0.5) FROM f GROUP BY strategy
