@@ -30,12 +30,12 @@ def _keys_or_const(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[str] | None = None,
-                   descending: bool = True, tiebreak: Column | None = None, split_ties: bool = False,
+                   descending: bool = True, tiebreak: Column | list[Column] | None = None, split_ties: bool = False,
                    buckets: int = DEFAULT_BUCKETS, accuracy: int = 2000) -> DataFrame:
     """Add ``_pos`` (1-based position within ``keys``) and ``cum_<s>`` inclusive running sums.
 
-    Rows are ordered by ``order_col`` (descending by default) then ``tiebreak``
-    ascending.  ``order_col`` must be non-null and not NaN.  With
+    Rows are ordered by ``order_col`` (descending by default) then the
+    ``tiebreak`` column(s) ascending.  ``order_col`` must be non-null and not NaN.  With
     ``split_ties`` a range holding one tied value is split into ``buckets``
     parts by ``pmod(tiebreak, buckets)``; the order inside a tie is then by
     (part, tiebreak), which is fine when the tiebreak is itself a hash.
@@ -43,8 +43,11 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
     """
     sums = sums or []
     df, keys = _keys_or_const(df, keys)
-    tb = tiebreak if tiebreak is not None else F.lit(0).cast("long")
-    base = df.withColumn("_tb", tb)
+    tbs = tiebreak if isinstance(tiebreak, list) else [tiebreak if tiebreak is not None else F.lit(0).cast("long")]
+    base = df
+    for i, c in enumerate(tbs):
+        base = base.withColumn(f"_tb{i}", c)
+    tb_order = [F.col(f"_tb{i}").asc() for i in range(len(tbs))]
     probs = [i / buckets for i in range(1, buckets)]
     bounds = base.groupBy(*keys).agg(
         F.array_distinct(F.array_sort(F.percentile_approx(order_col, probs, accuracy))).alias("_bounds"))
@@ -54,7 +57,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
     tagged = base.join(bounds, keys).withColumn("_bucket", bucket)
     if split_ties:
         tagged = tagged.withColumn(
-            "_sub", F.when(F.col("_bucket") % 2 == 1, F.pmod(F.col("_tb"), F.lit(buckets))).otherwise(F.lit(0)))
+            "_sub", F.when(F.col("_bucket") % 2 == 1, F.pmod(F.col("_tb0"), F.lit(buckets))).otherwise(F.lit(0)))
     else:
         tagged = tagged.withColumn("_sub", F.lit(0).cast("long"))
     tagged = tagged.drop("_bounds")
@@ -68,13 +71,13 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
                             *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}")
                               for s in sums])
     value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = Window.partitionBy(*unit).orderBy(value_order, F.col("_tb").asc()) \
+    inside = Window.partitionBy(*unit).orderBy(value_order, *tb_order) \
         .rowsBetween(Window.unboundedPreceding, 0)
     out = tagged.join(offsets, unit).withColumn("_pos", F.col("_rt_off_rows") + F.row_number().over(
-        Window.partitionBy(*unit).orderBy(value_order, F.col("_tb").asc())))
+        Window.partitionBy(*unit).orderBy(value_order, *tb_order)))
     for s in sums:
         out = out.withColumn(f"cum_{s}", F.col(f"_off_{s}") + F.sum(s).over(inside))
-    drop = ["_bucket", "_sub", "_tb", "_rt_off_rows"] + [f"_off_{s}" for s in sums]
+    drop = ["_bucket", "_sub", "_rt_off_rows"] + [f"_tb{i}" for i in range(len(tbs))] + [f"_off_{s}" for s in sums]
     if keys == ["_all"]:
         drop.append("_all")
     return out.drop(*drop)
