@@ -36,7 +36,7 @@ def safe_div(num: Column, den: Column) -> Column:
 def erfc(x: Column) -> Column:
     """Complementary error function for x >= 0.
 
-    Below 2.5 the all-positive series erf(x) = 2/sqrt(pi) e^{-x^2} sum 2^n x^{2n+1}/(2n+1)!!
+    Below 1.5 the all-positive series erf(x) = 2/sqrt(pi) e^{-x^2} sum 2^n x^{2n+1}/(2n+1)!!
     is used; above it the Laplace continued fraction, evaluated from its tail,
     which keeps full relative precision for tiny tail probabilities.
     """
@@ -54,7 +54,7 @@ def erfc(x: Column) -> Column:
                        lambda acc, k: x + (k / F.lit(2.0)) / acc)
     tail = F.exp(-x * x) / F.lit(SQRT_PI) / frac
     return F.when(x.isNull(), F.lit(None).cast("double")) \
-        .when(x < 2.5, F.lit(1.0) - erf_small).otherwise(tail)
+        .when(x < 1.5, F.lit(1.0) - erf_small).otherwise(tail)
 
 
 def chi2_sf_1dof(chi2: Column) -> Column:
