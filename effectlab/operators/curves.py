@@ -213,3 +213,75 @@ def shared_grid(points: DataFrame, keys: list[str]) -> DataFrame:
               .otherwise(F.col("q0") + (F.col("q1") - F.col("q0")) * (F.col("n") - F.col("n0"))
                          / (F.col("n1") - F.col("n0"))))
     return filled.where(F.col("_is_point") == 0).select(*keys, "n", interp.alias("qini"))
+
+
+def bootstrap_qini(wide: DataFrame, strategies: list[str], reference: str | None = "response_model",
+                   n_boot: int = 200, seed: int = 42, alpha: float = 0.05, bins: int = 1000) -> DataFrame:
+    """Paired Poisson-bootstrap percentile intervals of each strategy's normalized Qini AUC.
+
+    ``wide`` has one row per user (user_id, treatment, outcome, one score
+    column per strategy), all scores non-null.  Each user gets one Poisson(1)
+    weight per resample from a hash of (user_id, resample, seed), shared by
+    every strategy, so differences between strategies are paired.  Scores are
+    bucketed at ``bins`` approximate quantiles per strategy (a boundary value is
+    its own bucket, so heavy ties are kept whole); the weighted curve of a
+    resample runs over at most about 2 * bins buckets, and the work per
+    resample does not grow with the number of users beyond one weighted pass.
+    The perfect curve (score = y*t - y*(1-t)) goes through the same path.
+    Returns (strategy, ci_low, ci_high, diff_ci_low, diff_ci_high, n_boot).
+    """
+    from effectlab.operators.experiment import poisson1_weight, uniform_from_hash
+
+    perfect = "_perfect"
+    names = list(strategies) + [perfect]
+    rows = wide.withColumn(perfect, (F.col("outcome") * F.col("treatment")
+                                     - F.col("outcome") * (1 - F.col("treatment"))).cast("double"))
+    long = rows.select("user_id", "treatment", "outcome", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("strategy"), F.col(s).cast("double").alias("score")) for s in names])))
+    probs = [i / bins for i in range(1, bins)]
+    bounds = long.groupBy("strategy").agg(
+        F.array_distinct(F.array_sort(F.percentile_approx("score", probs, 10 * bins))).alias("_bounds"))
+    v = F.col("score")
+    bucket = F.size(F.filter("_bounds", lambda b: b < v)) * 2 + F.array_contains("_bounds", v).cast("int")
+    tagged = long.join(bounds, "strategy").select("user_id", "strategy", "treatment", "outcome",
+                                                  bucket.alias("bucket"))
+    b = F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b")
+    w = poisson1_weight(uniform_from_hash(F.col("user_id"), F.col("b"), F.lit(seed))).cast("double")
+    t, y = F.col("treatment"), F.col("outcome")
+    weighted = tagged.select("*", b).withColumn("w", w).where(F.col("w") > 0)
+    cells = weighted.groupBy("strategy", "b", "bucket").agg(
+        F.sum("w").alias("n"), F.sum(F.when(t == 1, F.col("w"))).alias("n_t"),
+        F.sum(F.when(t == 0, F.col("w"))).alias("n_c"), F.sum(F.when(t == 1, F.col("w") * y)).alias("y_t"),
+        F.sum(F.when(t == 0, F.col("w") * y)).alias("y_c")).na.fill(0.0)
+    order = Window.partitionBy("strategy", "b").orderBy(F.col("bucket").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    cum = cells.select("strategy", "b", *SUMS, *[F.sum(s).over(order).alias(f"c_{s}") for s in SUMS])
+    q = _qini(F.col("c_n_t"), F.col("c_n_c"), F.col("c_y_t"), F.col("c_y_c"))
+    qp = _qini(F.col("c_n_t") - F.col("n_t"), F.col("c_n_c") - F.col("n_c"),
+               F.col("c_y_t") - F.col("y_t"), F.col("c_y_c") - F.col("y_c"))
+    per = cum.groupBy("strategy", "b").agg(
+        F.sum(F.col("n") * (q + qp) / 2.0).alias("auc"), F.sum("n").alias("N"), F.sum("n_t").alias("T"),
+        F.sum("n_c").alias("C"), F.sum("y_t").alias("YT"), F.sum("y_c").alias("YC"),
+        F.sum(F.col("y_t") + F.col("y_c")).alias("Y"))
+    per = per.withColumn("rand", F.col("N") * _qini(F.col("T"), F.col("C"), F.col("YT"), F.col("YC")) / 2.0)
+    ok = (F.col("T") > 0) & (F.col("C") > 0) & (F.col("Y") > 0) & (F.col("Y") < F.col("N"))
+    per = per.where(ok)
+    best = per.where(F.col("strategy") == perfect).select("b", F.col("auc").alias("perfect"))
+    scores = per.where(F.col("strategy") != perfect).join(best, "b").select(
+        "strategy", "b", safe_div(F.col("auc") - F.col("rand"), F.col("perfect") - F.col("rand")).alias("q"))
+    if reference is not None:
+        ref = scores.where(F.col("strategy") == reference).select("b", F.col("q").alias("q_ref"))
+        scores = scores.join(ref, "b", "left").withColumn(
+            "d", F.when(F.col("strategy") != reference, F.col("q") - F.col("q_ref")))
+    else:
+        scores = scores.withColumn("d", F.lit(None).cast("double"))
+    lo, hi = alpha / 2, 1 - alpha / 2
+    out = scores.groupBy("strategy").agg(
+        F.percentile("q", F.lit(lo)).alias("ci_low"), F.percentile("q", F.lit(hi)).alias("ci_high"),
+        F.percentile("d", F.lit(lo)).alias("diff_ci_low"), F.percentile("d", F.lit(hi)).alias("diff_ci_high"),
+        F.count(F.lit(1)).cast("int").alias("n_boot"))
+    names_df = wide.sparkSession.createDataFrame([(s,) for s in strategies], "strategy string")
+    return names_df.join(out, "strategy", "left").withColumn(
+        "n_boot", F.when(F.coalesce(F.col("n_boot"), F.lit(0)) == 0,
+                         F.raise_error(F.lit("every bootstrap resample lacked an arm or an outcome class")))
+        .otherwise(F.col("n_boot")))

@@ -181,3 +181,20 @@ def budget_ask_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.join(priced, "ask_id", "left").select(
         "ask_id", "strategy", "status", "fraction", "n_targeted", "uplift", "incremental_outcomes", "cost",
         "revenue", "profit")
+
+
+def bootstrap_qini_ci(spark: SparkSession, base_dir: str, split: str = "test", n_boot: int = 200,
+                      seed: int = 42) -> DataFrame:
+    """Paired bootstrap 95% intervals of each strategy's Qini AUC and of its difference from the response model."""
+    sheet = _sheet(spark, base_dir).where(F.col("split") == split)
+    point = cv.qini_auc(cv.long_scores(sheet, STRATEGIES, keep_split=False), ["strategy"])
+    ref = point.where(F.col("strategy") == "response_model").select(F.col("qini_auc").alias("_ref"))
+    point = point.join(ref.withColumn("_one", F.lit(1)), F.lit(1) == F.col("_one"), "left") \
+        .withColumn("diff", F.when(F.col("strategy") != "response_model", F.col("qini_auc") - F.col("_ref")))
+    complete_rows = sheet
+    for s in STRATEGIES:
+        complete_rows = complete_rows.where(F.col(s).isNotNull() & ~F.isnan(s))
+    ci = cv.bootstrap_qini(complete_rows.select("user_id", "treatment", "outcome", *STRATEGIES), STRATEGIES,
+                           n_boot=n_boot, seed=seed)
+    return point.join(ci, "strategy", "left").select(
+        "strategy", "qini_auc", "ci_low", "ci_high", "diff", "diff_ci_low", "diff_ci_high", "n_boot")
