@@ -60,14 +60,15 @@ def covariate_balance(df: DataFrame, features: list[str], threshold: float = 0.1
     smd = |mean_t - mean_c| / sqrt((var_t + var_c) / 2) with sample variances;
     0 when the pooled deviation is 0; NULL when an arm has fewer than two values.
     """
+    prepared = df.select(*[F.when(_T() == arm, finite(F.col(f))).alias(f"{f}__{tag}")
+                           for f in features for arm, tag in ((1, "t"), (0, "c"))])
     aggs = []
     for f in features:
-        x = finite(F.col(f))
-        for arm, tag in ((1, "t"), (0, "c")):
-            xa = F.when(_T() == arm, x)
+        for tag in ("t", "c"):
+            xa = F.col(f"{f}__{tag}")
             aggs += [F.avg(xa).alias(f"{f}__m{tag}"), F.var_samp(xa).alias(f"{f}__v{tag}"),
                      F.count(xa).alias(f"{f}__n{tag}")]
-    wide = df.agg(*aggs)
+    wide = prepared.agg(*aggs)
     rows = []
     for f in features:
         mt, mc = F.col(f"{f}__mt"), F.col(f"{f}__mc")
