@@ -236,18 +236,20 @@ def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str]) ->
     The small matrix is solved on the driver; the adjustment is a column
     expression in a second pass.  Rows must already have finite covariates.
     """
+    masked = df.select(*[c for o in outcomes for c in (
+        [F.when(F.col(o).isNotNull(), F.col(x)).alias(f"{o}__x__{x}") for x in covariates]
+        + [F.col(o).cast("double").alias(f"{o}__y")])])
     aggs = []
     for o in outcomes:
-        m = F.col(o).isNotNull()
-        xs = {c: F.when(m, F.col(c)) for c in covariates}
-        y = F.when(m, F.col(o).cast("double"))
+        xs = {c: F.col(f"{o}__x__{c}") for c in covariates}
+        y = F.col(f"{o}__y")
         aggs += [F.count(y).alias(f"{o}__n")]
         aggs += [F.avg(xs[c]).alias(f"{o}__mean__{c}") for c in covariates]
         for i, a in enumerate(covariates):
             for b in covariates[i:]:
                 aggs.append(F.covar_samp(xs[a], xs[b]).alias(f"{o}__cov__{a}__{b}"))
             aggs.append(F.covar_samp(xs[a], y).alias(f"{o}__cxy__{a}"))
-    moments = df.agg(*aggs).collect()[0].asDict()
+    moments = masked.agg(*aggs).collect()[0].asDict()
 
     adjusted_cols, k = [], len(covariates)
     for o in outcomes:
