@@ -141,26 +141,6 @@ def unmatched_exposures(exposures: DataFrame, outcomes: DataFrame, max_lag: int
     ).withColumn("unmatched_share", F.col("n_unmatched") / F.col("n_exposures"))
 
 
-def lag_profile(exposures: DataFrame, outcomes: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Delay from exposure to outcome over all same-user pairs, per logged arm.
-
-    Shares are exact; lag quantiles come from one approximate-percentile pass
-    (rank error at most n/accuracy).  The pairs are formed by an equi-join on
-    user_id; AQE splits a skewed user across tasks.
-    """
-    e = exposures.where(F.col("event_time").isNotNull()).select("user_id", F.col("event_time").alias("et"), "treatment")
-    o = outcomes.where(F.col("event_time").isNotNull()).select("user_id", F.col("event_time").alias("ot"))
-    lag = F.col("ot") - F.col("et")
-    pairs = e.join(o, "user_id").select("treatment", lag.alias("lag"))
-    return pairs.groupBy("treatment").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.avg((F.col("lag") < 0).cast("double")).alias("share_negative"),
-        F.avg((F.col("lag") > 3600).cast("double")).alias("share_over_hour"),
-        F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("_q")
-    ).select("treatment", "n_pairs", "share_negative", "share_over_hour", F.col("_q")[0].alias("lag_p50"),
-             F.col("_q")[1].alias("lag_p90"), F.col("_q")[2].alias("lag_p99"))
-
-
 def with_global_position(df: DataFrame, block: int = 4096) -> DataFrame:
     """Add ``_pos``: 0-based arrival position (file order, then row order inside the file).
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.operators import events as ev
+from effectlab.operators.lags import lag_profile
 from effectlab.session import scratch_dir
 from effectlab.sources import streams as st
 from effectlab.sources.tables import read_in_arrival_order, read_table
@@ -99,7 +100,7 @@ def unmatched_exposures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outcome_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay from exposure to outcome per arm, to size the join bound and watermark."""
-    return ev.lag_profile(*_logs(spark, base_dir))
+    return lag_profile(*_logs(spark, base_dir))
 
 
 def event_lateness_report(spark: SparkSession, base_dir: str) -> DataFrame:
