@@ -39,6 +39,10 @@ def interval_pairs(exposures: DataFrame, outcomes: DataFrame, max_lag: int = MAX
     second wider than the exact one) that lets Spark drop join state once it
     can no longer match.  ``dedup`` counts exact repeated rows of each log once
     (on streams with state bounded by the watermark).
+    Besides the user, the join key holds a ``max_lag``-wide time bucket: an
+    outcome sits in one bucket and an exposure is repeated for each bucket its
+    window touches, so a very active user is matched bucket by bucket instead
+    of scanning all of its exposure and outcome rows against each other.
     Columns: user_id, exposure_time, outcome_time, treatment, visit, conversion.
     """
     e = exposures.where(F.col("event_time").isNotNull())
@@ -50,12 +54,19 @@ def interval_pairs(exposures: DataFrame, outcomes: DataFrame, max_lag: int = MAX
             e, o = e.dropDuplicatesWithinWatermark(), o.dropDuplicatesWithinWatermark()
     elif dedup:
         e, o = e.dropDuplicates(), o.dropDuplicates()
+    width = float(max_lag)
+
+    def bucket(c: Column) -> Column:
+        return F.floor(c / width)
+
+    et, end = F.col("event_time"), F.col("event_time") + F.lit(width)
     e = e.select(F.col("user_id").alias("e_user"), F.col("event_time").alias("exposure_time"), "treatment",
-                 *(["e_ts"] if watermark else []))
+                 F.explode(F.sequence(bucket(et), bucket(end))).alias("e_bkt"), *(["e_ts"] if watermark else []))
     o = o.select(F.col("user_id").alias("o_user"), F.col("event_time").alias("outcome_time"), "visit", "conversion",
-                 *(["o_ts"] if watermark else []))
-    cond = ((F.col("e_user") == F.col("o_user")) & (F.col("outcome_time") >= F.col("exposure_time"))
-            & (F.col("outcome_time") <= F.col("exposure_time") + F.lit(float(max_lag))))
+                 bucket(F.col("event_time")).alias("o_bkt"), *(["o_ts"] if watermark else []))
+    cond = ((F.col("e_user") == F.col("o_user")) & (F.col("e_bkt") == F.col("o_bkt"))
+            & (F.col("outcome_time") >= F.col("exposure_time"))
+            & (F.col("outcome_time") <= F.col("exposure_time") + F.lit(width)))
     if watermark:
         cond = cond & (F.col("o_ts") >= F.col("e_ts") - F.expr("INTERVAL 1 SECOND")) \
             & (F.col("o_ts") <= F.col("e_ts") + F.expr(f"INTERVAL {max_lag + 1} SECONDS"))

@@ -61,6 +61,24 @@ def test_interval_pairs_bounds(spark):
     assert got == [(1, 100.0), (1, 3700.0), (4, 200.0)]
 
 
+def test_interval_pairs_match_brute_force(spark):
+    # Times on bucket edges, lags of exactly the bound, repeated rows and one very active user.
+    rng = np.random.default_rng(4)
+    ex, out = [], []
+    for i in range(200):
+        ex.append((1, float(3600 * (i % 7) + rng.choice([0.0, 0.5, 3599.5])), int(i % 2)))
+    for i in range(150):
+        out.append((1, float(3600 * (i % 9) + rng.choice([0.0, 0.25, 3599.75])), int(i % 2), 0))
+    for u in range(2, 60):
+        t0 = float(rng.integers(0, 20) * 3600)
+        ex += [(u, t0, u % 2)] * int(rng.integers(1, 3))
+        out += [(u, t0 + 3600.0, 1, 0), (u, t0 + float(rng.uniform(-100, 4000)), 0, 0)]
+    want = sorted((u, et, ot) for u, et, _ in ex for v, ot, _, _ in out if u == v and et <= ot <= et + 3600.0)
+    got = sorted((r["user_id"], r["exposure_time"], r["outcome_time"])
+                 for r in ev.interval_pairs(exposures(spark, ex), outcomes(spark, out)).collect())
+    assert got == want
+
+
 def test_running_ate_by_window(spark):
     pairs = spark.createDataFrame(
         [(1, 10.0, 11.0, 1, 1, 0), (2, 20.0, 21.0, 1, 0, 0), (3, 70.0, 71.0, 0, 0, 0), (4, 80.0, 81.0, 1, 1, 0),
