@@ -133,22 +133,41 @@ def batch_event_ate(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
 def unmatched_exposures(exposures: DataFrame, outcomes: DataFrame, max_lag: int = MAX_LAG_SECONDS) -> DataFrame:
     """Exposures per logged arm whose user has no outcome within [t, t + max_lag].
 
-    Each exposure looks up the first outcome at or after its time: exposures and
-    outcomes of a user are merged and walked backwards in time (outcomes before
-    exposures on equal times), so the next outcome time is a running minimum.
-    One linear pass per user after the sort; no exposure x outcome pairs.
+    Times fall into ``max_lag``-wide buckets.  Inside a (user, bucket) the
+    exposures and outcomes are merged and walked backwards in time (outcomes
+    before exposures on equal times), so the next outcome time is a running
+    minimum; outcomes of the following buckets come from a per-bucket table of
+    earliest outcome times.  No exposure x outcome pairs, and no window holds
+    more than one user-bucket.  Exposures without a time never match.
     """
-    e = exposures.select("user_id", F.col("event_time").alias("t"), "treatment", F.lit(0).alias("_kind"))
+    width = float(max_lag)
+
+    def bucket(c: Column) -> Column:
+        return F.floor(c / width)
+
+    timed = exposures.where(F.col("event_time").isNotNull())
+    e = timed.select("user_id", F.col("event_time").alias("t"), "treatment", F.lit(0).alias("_kind"))
     o = outcomes.where(F.col("event_time").isNotNull()).select(
         "user_id", F.col("event_time").alias("t"), F.lit(None).cast("long").alias("treatment"), F.lit(1).alias("_kind"))
-    merged = e.unionByName(o)
-    ahead = Window.partitionBy("user_id").orderBy(F.col("t").desc_nulls_first(), F.col("_kind").desc()) \
+    merged = e.unionByName(o).withColumn("_bkt", bucket(F.col("t")))
+    ahead = Window.partitionBy("user_id", "_bkt").orderBy(F.col("t").desc(), F.col("_kind").desc()) \
         .rowsBetween(Window.unboundedPreceding, 0)
     nxt = merged.withColumn("_next", F.min(F.when(F.col("_kind") == 1, F.col("t"))).over(ahead)) \
         .where(F.col("_kind") == 0)
-    matched = F.col("t").isNotNull() & F.col("_next").isNotNull() & (F.col("_next") <= F.col("t") + float(max_lag))
-    return nxt.groupBy("treatment").agg(
-        F.count(F.lit(1)).alias("n_exposures"), F.count(F.when(~matched, 1)).alias("n_unmatched")
+    # The window [t, t + max_lag] reaches the next bucket (two when the sum rounds up onto an edge).
+    firsts = o.groupBy("user_id", bucket(F.col("t")).alias("_ob")).agg(F.min("t").alias("_first"))
+    later = firsts.select("user_id", F.inline(F.array(
+        F.struct((F.col("_ob") - 1).alias("_bkt"), F.col("_first").alias("_first")),
+        F.struct((F.col("_ob") - 2).alias("_bkt"), F.col("_first").alias("_first"))))) \
+        .groupBy("user_id", "_bkt").agg(F.min("_first").alias("_later"))
+    found = F.least(F.col("_next"), F.col("_later"))
+    matched = found.isNotNull() & (found <= F.col("t") + width)
+    timed_counts = nxt.join(later, ["user_id", "_bkt"], "left").groupBy("treatment").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(~matched, 1)).alias("u"))
+    untimed = exposures.where(F.col("event_time").isNull()).groupBy("treatment").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.lit(1)).alias("u"))
+    return timed_counts.unionByName(untimed).groupBy("treatment").agg(
+        F.sum("n").alias("n_exposures"), F.sum("u").alias("n_unmatched")
     ).withColumn("unmatched_share", F.col("n_unmatched") / F.col("n_exposures"))
 
 

@@ -77,6 +77,15 @@ def test_interval_pairs_match_brute_force(spark):
     got = sorted((r["user_id"], r["exposure_time"], r["outcome_time"])
                  for r in ev.interval_pairs(exposures(spark, ex), outcomes(spark, out)).collect())
     assert got == want
+    ex += [(1, None, 1), (7, None, None)]
+    un = {r["treatment"]: (r["n_exposures"], r["n_unmatched"])
+          for r in ev.unmatched_exposures(exposures(spark, ex), outcomes(spark, out)).collect()}
+    expect = {}
+    for u, et, arm in ex:
+        hit = et is not None and any(v == u and et <= ot <= et + 3600.0 for v, ot, _, _ in out)
+        n, k = expect.get(arm, (0, 0))
+        expect[arm] = (n + 1, k + (not hit))
+    assert un == expect
 
 
 def test_running_ate_by_window(spark):
