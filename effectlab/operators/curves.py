@@ -23,10 +23,10 @@ SEGMENTS = ["persuadables", "sure_things", "lost_causes", "sleeping_dogs"]
 
 
 def long_scores(sheet: DataFrame, strategies: list[str], splits: list[str] | None = None,
-                keep_split: bool = True) -> DataFrame:
-    """(strategy, [split,] user_id, treatment, outcome, score) with non-null scores."""
+                keep_split: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(strategy, [split,] [carry...,] user_id, treatment, outcome, score) with non-null scores."""
     rows = sheet if splits is None else sheet.where(F.col("split").isin(*splits))
-    keep = ["split"] if keep_split else []
+    keep = (["split"] if keep_split else []) + list(carry)
     out = rows.select(*keep, "user_id", "treatment", "outcome", F.inline(F.array(*[
         F.struct(F.lit(s).alias("strategy"), F.col(s).alias("score")) for s in strategies])))
     return out.where(F.col("score").isNotNull() & ~F.isnan("score"))

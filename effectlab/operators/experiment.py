@@ -367,3 +367,60 @@ def bootstrap_ate(df: DataFrame, outcomes: list[str], n_boot: int = 200, seed: i
     order = F.array_position(F.array(*[F.lit(o) for o in outcomes]), F.col("outcome"))
     return (point.join(ci, "outcome", "right").orderBy(order)
             .select("outcome", "ate", "ci_low", "ci_high", "n_boot"))
+
+
+def _cell_bootstrap(n_boot: int, seed: int, alpha: float, key: str, outcomes: list[str]):
+    """Pandas function over one group's (treatment, y per outcome, n) cells -> one row per outcome."""
+    import pandas as pd
+
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        kv = cells[key].iloc[0]
+        entropy = [seed] + ([] if pd.isna(kv) else [int(kv) % (1 << 63)])
+        rng = np.random.default_rng(entropy)
+        # cells arrive in partition order; a fixed order gives every cell the same draws on any layout
+        cells = cells.sort_values(["treatment", *outcomes], na_position="last", kind="mergesort")
+        n = cells["n"].to_numpy(dtype=float)
+        t = cells["treatment"].to_numpy()
+        # one Poisson(n) draw per cell and resample, shared by every outcome: the intervals are paired
+        w = rng.poisson(n, size=(n_boot, len(n))).astype(float)
+        out = []
+        for o in outcomes:
+            y = cells[o].to_numpy(dtype=float)
+            has = ~np.isnan(y)
+            mt, mc = has & (t == 1), has & (t == 0)
+            nt, nc = int(n[mt].sum()), int(n[mc].sum())
+            ate = lo = hi = None
+            kept = 0
+            if nt > 0 and nc > 0:
+                ate = float((n[mt] @ y[mt]) / nt - (n[mc] @ y[mc]) / nc)
+                st, sc = w[:, mt].sum(axis=1), w[:, mc].sum(axis=1)
+                ok = (st > 0) & (sc > 0)
+                est = (w[:, mt] @ y[mt])[ok] / st[ok] - (w[:, mc] @ y[mc])[ok] / sc[ok]
+                kept = int(len(est))
+                if kept:
+                    lo, hi = (float(v) for v in np.percentile(est, [100 * alpha / 2, 100 * (1 - alpha / 2)]))
+            out.append((kv, o, nt, nc, ate, lo, hi, kept))
+        return pd.DataFrame(out, columns=[key, "outcome", "n_treated", "n_control", "ate", "ci_low", "ci_high",
+                                          "n_boot"])
+    return run
+
+
+def bootstrap_effects_by(df: DataFrame, key: str, outcomes: list[str], n_boot: int = 200, seed: int = 42,
+                         alpha: float = 0.05) -> DataFrame:
+    """Paired percentile bootstrap interval of each outcome's effect, per value of ``key``.
+
+    Outcomes with few distinct values make few (key, arm, outcome values) cells,
+    counted with a partial aggregate, so a dominant key costs one map-side combine.
+    Each group's cells (a handful of rows whatever the group's size) then go to one
+    pandas call that draws one Poisson(n) weight per cell and resample, seeded by
+    the key, and uses the same weights for every outcome.
+    """
+    ys = [F.col(o).cast("double").alias(o) for o in outcomes]
+    cells = (df.where(_T().isin(0, 1)).select(F.col(key), _T(), *ys)
+             .groupBy(key, "treatment", *outcomes).agg(F.count(F.lit(1)).alias("n")))
+    key_type = df.schema[key].dataType.simpleString()
+    schema = (f"{key} {key_type}, outcome string, n_treated long, n_control long, ate double, "
+              "ci_low double, ci_high double, n_boot int")
+    order = F.array_position(F.array(*[F.lit(o) for o in outcomes]), F.col("outcome"))
+    return (cells.groupBy(key).applyInPandas(_cell_bootstrap(n_boot, seed, alpha, key, outcomes), schema)
+            .orderBy(F.col(key).asc_nulls_last(), order))

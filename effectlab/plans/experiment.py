@@ -134,3 +134,19 @@ def stratified_subsample(spark: SparkSession, base_dir: str, n: int = 2000, seed
     from effectlab.operators.split import stratified_subsample as subsample
     rows = subsample(usable(spark, base_dir), n, seed)
     return rows.select("user_id", "treatment", "visit", "conversion", *FEATURES)
+
+
+def srm_by_partner_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sample-ratio test per partner and UTC assignment day, to date when a partner's assignment broke."""
+    rows = usable(spark, base_dir).where(F.col("assigned_at").isNotNull()) \
+        .withColumn("assignment_date", utc_date("assigned_at"))
+    return ex.srm(rows, by=["partner_id", "assignment_date"], expected=DESIGN_TREATED_SHARE, alpha=SRM_ALPHA)
+
+
+def bootstrap_effect_by_partner(spark: SparkSession, base_dir: str, n_boot: int = 200,
+                                seed: int = 42) -> DataFrame:
+    """Paired Poisson-bootstrap 95% intervals of the visit and conversion effects per traffic partner.
+
+    Small partners get intervals that do not lean on the normal approximation.
+    """
+    return ex.bootstrap_effects_by(usable(spark, base_dir), "partner_id", OUTCOMES, n_boot=n_boot, seed=seed)

@@ -198,3 +198,37 @@ def bootstrap_qini_ci(spark: SparkSession, base_dir: str, split: str = "test", n
                            n_boot=n_boot, seed=seed)
     return point.join(ci, "strategy", "left").select(
         "strategy", "qini_auc", "ci_low", "ci_high", "diff", "diff_ci_low", "diff_ci_high", "n_boot")
+
+
+def qini_by_partner(spark: SparkSession, base_dir: str, split: str = "test") -> DataFrame:
+    """Qini AUC of every strategy within each traffic partner, and whether the partner's best is the overall best.
+
+    Partners whose held-out users lack an arm or have one outcome value cannot be
+    ranked; they are reported with a NULL area and no rank.
+    """
+    from effectlab.plans.experiment import usable
+
+    partners = usable(spark, base_dir).select("user_id", "partner_id")
+    sheet = _sheet(spark, base_dir).where(F.col("split") == split)
+    scored = sheet.join(partners, "user_id")
+    long = cv.long_scores(scored, STRATEGIES, keep_split=False, carry=("partner_id",))
+    keys = ["partner_id", "strategy"]
+    groups = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("treatment") == 1, 1)).alias("_nt"), F.count(F.when(F.col("treatment") == 0, 1)).alias("_nc"),
+        (F.min("outcome") < F.max("outcome")).alias("_varies"))
+    rankable = (F.col("_nt") > 0) & (F.col("_nc") > 0) & F.col("_varies")
+    ok_groups = groups.where(rankable).select(*keys)
+    auc = cv.qini_auc(long.join(ok_groups, keys, "left_semi"), keys).select(*keys, "qini_auc")
+    per = groups.join(auc, keys, "left").select(*keys, "n_rows", "qini_auc")
+    w = Window.partitionBy("partner_id").orderBy(F.col("qini_auc").desc_nulls_last(), F.col("strategy"))
+    per = per.withColumn("rank", F.when(F.col("qini_auc").isNotNull(), F.row_number().over(w).cast("int")))
+    overall = cv.qini_auc(_long(spark, base_dir, [split], keep_split=False), ["strategy"])
+    top = overall.withColumn("_r", F.row_number().over(
+        Window.orderBy(F.col("qini_auc").desc_nulls_last(), F.col("strategy")))).where(F.col("_r") == 1)
+    # one row by construction, so broadcasting it is safe at any scale
+    top = F.broadcast(top.select(F.lit(1).alias("_one"), F.col("strategy").alias("overall_best")))
+    per = per.withColumn("_one", F.lit(1)).join(top, "_one", "left")
+    best = F.col("rank") == 1
+    return per.select("partner_id", "strategy", "n_rows", "qini_auc", "rank", best.alias("best"),
+                      "overall_best", F.when(best, F.col("strategy") == F.col("overall_best")).alias("agrees"))
