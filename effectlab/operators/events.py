@@ -183,12 +183,12 @@ def with_global_position(df: DataFrame, block: int = 4096) -> DataFrame:
     return df.join(offsets, "_file").withColumn("_pos", F.col("_off") + F.col("_row")).drop("_off")
 
 
-def lateness(log: DataFrame, watermark_seconds: float = 600.0, block: int = 4096) -> DataFrame:
-    """Rows arriving more than ``watermark_seconds`` behind the largest earlier event time.
+def shortfall(log: DataFrame, block: int = 4096) -> DataFrame:
+    """Rows with an event time and ``_short``: how far each is behind the largest earlier event time.
 
     The running maximum over arrival order is computed per block of positions
     (bounded window) plus the maximum of all earlier blocks (a small table).
-    Returns n_rows, n_late, late_share, max_lateness_seconds.
+    ``_short`` is NULL for the first row.
     """
     rows = with_global_position(log).where(F.col("event_time").isNotNull()) \
         .withColumn("_blk", F.floor(F.col("_pos") / block))
@@ -197,14 +197,46 @@ def lateness(log: DataFrame, watermark_seconds: float = 600.0, block: int = 4096
     prior = blocks.select("_blk", F.max("_bmax").over(wb).alias("_prior"))
     wi = Window.partitionBy("_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     m = rows.join(prior, "_blk").withColumn("_in", F.max("event_time").over(wi))
-    prev_max = F.greatest(F.col("_prior"), F.col("_in"))
-    short = prev_max - F.col("event_time")
+    return m.withColumn("_short", F.greatest(F.col("_prior"), F.col("_in")) - F.col("event_time"))
+
+
+def lateness(log: DataFrame, watermark_seconds: float = 600.0, block: int = 4096) -> DataFrame:
+    """Rows arriving more than ``watermark_seconds`` behind the largest earlier event time.
+
+    Returns n_rows, n_late, late_share, max_lateness_seconds.
+    """
+    short = F.col("_short")
     late = short > watermark_seconds
-    return m.agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late, 1)).alias("n_late"),
-                 F.coalesce(F.max(F.when(late, short)), F.lit(0.0)).alias("max_lateness_seconds")) \
+    return shortfall(log, block).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late, 1)).alias("n_late"),
+        F.coalesce(F.max(F.when(late, short)), F.lit(0.0)).alias("max_lateness_seconds")) \
         .withColumn("late_share", safe_div(F.col("n_late").cast("double"), F.col("n_rows").cast("double")))
 
 
+def watermark_recovery(log: DataFrame, base_seconds: float = 600.0,
+                       candidates: tuple[float, ...] = (900.0, 1800.0, 3600.0, 5400.0, 7200.0),
+                       block: int = 4096) -> DataFrame:
+    """What longer watermarks would keep: per candidate, rows still dropped and rows recovered.
+
+    A row is dropped by a watermark W when it arrives more than W behind the
+    largest earlier event time.  One pass counts every candidate.  Columns:
+    watermark_seconds, n_rows, n_late, late_share, n_recovered (rows dropped at
+    ``base_seconds`` but kept at W), recovered_share (of the rows dropped at the base).
+    """
+    short = F.col("_short")
+    marks = [float(base_seconds)] + [float(c) for c in candidates if c > base_seconds]
+    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
+        F.count(F.when(short > w, 1)).alias(f"late{i}") for i, w in enumerate(marks)]
+    wide = shortfall(log, block).agg(*aggs)
+    base = F.col("late0")
+    rows = [F.struct(F.lit(w).alias("watermark_seconds"), F.col("n_rows"), F.col(f"late{i}").alias("n_late"),
+                     safe_div(F.col(f"late{i}").cast("double"), F.col("n_rows").cast("double")).alias("late_share"),
+                     (base - F.col(f"late{i}")).alias("n_recovered"),
+                     safe_div((base - F.col(f"late{i}")).cast("double"), base.cast("double")).alias("recovered_share"))
+            for i, w in enumerate(marks)]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def merged_log(exposures: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Both logs as one time-ordered log: seq from 0, exposures before outcomes at equal times."""
     e = exposures.where(F.col("event_time").isNotNull()).select(

@@ -112,6 +112,19 @@ def event_lateness_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def watermark_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log and candidate watermark (10 minutes to 2 hours): events still dropped and events recovered.
+
+    Weighs a longer watermark (more join and de-duplication state) against the
+    late outcomes and exposures it would bring back into the running effect.
+    """
+    parts = []
+    for name in ("exposure_log", "outcome_log"):
+        rep = ev.watermark_recovery(read_in_arrival_order(spark, base_dir, name))
+        parts.append(rep.select(F.lit(name).alias("log"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def merged_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both logs merged into one time-ordered log, exposures first at equal times."""
     return ev.merged_log(*_logs(spark, base_dir))

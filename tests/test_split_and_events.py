@@ -144,6 +144,31 @@ def test_lateness_matches_a_loop(spark):
     assert r["n_late"] == n_late and r["max_lateness_seconds"] == pytest.approx(worst)
 
 
+def test_watermark_recovery_matches_a_loop(spark):
+    rng = np.random.default_rng(4)
+    n = 2500
+    times = np.cumsum(rng.uniform(0, 60, n))
+    late = rng.random(n) < 0.08
+    times = np.where(late, times - rng.uniform(0, 8000, n), times)
+    times[::97] = np.nan                       # rows without an event time are left out
+    times[5::211] = times[4::211][:len(times[5::211])]  # equal times are never late
+    pdf = pd.DataFrame({"event_time": times, "_file": "f", "_row": np.arange(n)})
+    df = spark.createDataFrame(pdf).withColumn(
+        "event_time", F.when(~F.isnan("event_time"), F.col("event_time"))).repartition(3)
+    got = {r["watermark_seconds"]: r for r in ev.watermark_recovery(df, block=100).collect()}
+    shorts, best = [], -np.inf
+    for t in times[~np.isnan(times)]:
+        shorts.append(best - t)
+        best = max(best, t)
+    shorts = np.array(shorts)
+    base = int((shorts > 600).sum())
+    assert sorted(got) == [600.0, 900.0, 1800.0, 3600.0, 5400.0, 7200.0]
+    for w, r in got.items():
+        n_late = int((shorts > w).sum())
+        assert (r["n_rows"], r["n_late"], r["n_recovered"]) == (len(shorts), n_late, base - n_late)
+        assert r["recovered_share"] == pytest.approx((base - n_late) / base)
+
+
 def test_sequential_paths_match_a_loop(spark):
     rng = np.random.default_rng(2)
     n = 1700
