@@ -227,7 +227,8 @@ def verdict(effects: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- CUPED
 
-def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str]) -> DataFrame:
+def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str],
+                  by: list[str] | None = None) -> DataFrame:
     """Variance-reduced effects: outcome minus its centred linear prediction from covariates.
 
     theta comes from least squares of the outcome on the covariates plus an
@@ -235,7 +236,10 @@ def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str]) ->
     Spark aggregates in one pass with numerically stable co-moment updates.
     The small matrix is solved on the driver; the adjustment is a column
     expression in a second pass.  Rows must already have finite covariates.
+    With ``by``, theta stays the pooled one (a fixed coefficient keeps each
+    group's adjusted effect unbiased) and the second pass is grouped.
     """
+    by = by or []
     masked = df.select(*[c for o in outcomes for c in (
         [F.when(F.col(o).isNotNull(), F.col(x)).alias(f"{o}__x__{x}") for x in covariates]
         + [F.col(o).cast("double").alias(f"{o}__y")])])
@@ -267,13 +271,13 @@ def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str]) ->
             pred = pred + F.lit(float(th)) * (F.col(c) - F.lit(float(mean)))
         adjusted_cols.append((F.col(o).cast("double") - pred).alias(f"{o}__adj"))
 
-    adj = df.select("treatment", *outcomes, *adjusted_cols)
+    adj = df.select(*by, "treatment", *outcomes, *adjusted_cols)
     aggs2 = []
     for o in outcomes:
         aggs2 += [F.count(F.col(o)).alias(f"{o}__rows"), F.var_samp(F.col(o).cast("double")).alias(f"{o}__vb"),
                   F.var_samp(F.col(f"{o}__adj")).alias(f"{o}__va")]
         aggs2 += _arm_aggs(F.col(f"{o}__adj"), f"{o}__adj")
-    wide = adj.agg(*aggs2)
+    wide = adj.groupBy(*by).agg(*aggs2)
     structs = []
     for o in outcomes:
         e = _effect_struct(f"{o}__adj")
@@ -283,7 +287,7 @@ def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str]) ->
             va.alias("variance_after"), (100.0 * (1.0 - safe_div(va, vb))).alias("variance_reduction_pct"),
             e["ate"].alias("ate"), e["se"].alias("se"), e["ci_low"].alias("ci_low"),
             e["ci_high"].alias("ci_high")))
-    return wide.select(F.inline(F.array(*structs)))
+    return wide.select(*by, F.inline(F.array(*structs)))
 
 
 # ---------------------------------------------------------------- bootstrap

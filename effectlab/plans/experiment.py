@@ -66,6 +66,15 @@ def cuped_ate(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.cuped_effects(rows, OUTCOMES, FEATURES)
 
 
+def cuped_by_partner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance-reduced visit and conversion effects per traffic partner, with each partner's variance reduction.
+
+    The adjustment coefficient is fitted once over all usable rows.
+    """
+    rows = with_complete_features(usable(spark, base_dir))
+    return ex.cuped_effects(rows, OUTCOMES, FEATURES, by=["partner_id"])
+
+
 def power_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minimum detectable effect at the actual sizes and the size the observed effect needs."""
     return ex.power_report(ex.arm_effects(usable(spark, base_dir), OUTCOMES))

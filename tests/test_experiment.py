@@ -114,6 +114,30 @@ def test_cuped_matches_least_squares(spark):
     assert r["variance_after"] < r["variance_before"]
 
 
+def test_cuped_by_group_uses_the_pooled_coefficient(spark):
+    rng = np.random.default_rng(6)
+    n = 3000
+    x = rng.normal(size=(n, 2))
+    g = rng.choice([10, 20, 30], n, p=[0.6, 0.3, 0.1])
+    t = rng.integers(0, 2, n)
+    y = (rng.random(n) < 0.15 + 0.1 * t + 0.2 * (x[:, 0] > 0) + 0.05 * (g == 30)).astype(int)
+    df = spark.createDataFrame([(int(i), int(g[i]), int(t[i]), int(y[i]), *map(float, x[i])) for i in range(n)],
+                               "user_id long, partner_id long, treatment int, visit int, a double, b double")
+    got = {r["partner_id"]: r for r in ex.cuped_effects(df.repartition(3), ["visit"], ["a", "b"],
+                                                         by=["partner_id"]).collect()}
+    theta = np.linalg.lstsq(np.column_stack([np.ones(n), x]), y, rcond=None)[0][1:]
+    adj = y - (x - x.mean(axis=0)) @ theta
+    assert sorted(got) == [10, 20, 30]
+    for pid, r in got.items():
+        m = g == pid
+        at, ac = adj[m & (t == 1)], adj[m & (t == 0)]
+        assert r["n_rows"] == m.sum()
+        assert r["ate"] == pytest.approx(at.mean() - ac.mean(), rel=1e-9)
+        assert r["se"] == pytest.approx(np.sqrt(at.var(ddof=1) / len(at) + ac.var(ddof=1) / len(ac)), rel=1e-9)
+        assert r["variance_before"] == pytest.approx(y[m].var(ddof=1), rel=1e-9)
+        assert r["variance_after"] == pytest.approx(adj[m].var(ddof=1), rel=1e-9)
+
+
 def test_bootstrap_is_seeded_and_close_to_normal(spark, sf001):
     from effectlab.plans import experiment as plan
     a = plan.bootstrap_ate_ci(spark, sf001).collect()
