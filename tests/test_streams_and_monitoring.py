@@ -139,3 +139,15 @@ def test_bus_quarantine_counts_on_tables(spark, sf001):
     total = read_table(spark, sf001, "bus_messages").count()
     accepted = st.accepted(st.decode_bus(read_table(spark, sf001, "bus_messages"))).count()
     assert sum(r["n_records"] for r in got) + accepted == total
+
+
+def test_watermark_recovery_agrees_with_lateness_report(spark, sf001):
+    late = {r["log"]: r for r in plan_events.event_lateness_report(spark, sf001).collect()}
+    rec = plan_events.watermark_recovery(spark, sf001).collect()
+    for log, r in late.items():
+        rows = sorted((x for x in rec if x["log"] == log), key=lambda x: x["watermark_seconds"])
+        assert rows[0]["watermark_seconds"] == 600.0
+        assert (rows[0]["n_rows"], rows[0]["n_late"], rows[0]["n_recovered"]) == (r["n_rows"], r["n_late"], 0)
+        assert [x["n_late"] for x in rows] == sorted((x["n_late"] for x in rows), reverse=True)
+        # rows stay late at the longest watermark exactly when the worst lateness exceeds it
+        assert (rows[-1]["n_late"] > 0) == (r["max_lateness_seconds"] > rows[-1]["watermark_seconds"])
