@@ -15,8 +15,8 @@ from effectlab.llm.storage import materialize
 MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7)]
 WORD = r"[\p{L}\p{N}]+"
 OVERLAP = 13
-SIMILARITY = 0.8
-BROADCAST_SEEDS = 2_000_000
+PERCENT = 80
+SEEDS_AT_ONCE = 1_000_000
 
 
 def _word_hashes(text: str) -> Column:
@@ -24,15 +24,26 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(hashes: str) -> Column:
-    """Seeds of every mask at every word, one mask after the other."""
-    places = F.sequence(F.lit(0), F.size(hashes) - 1)
-    per_mask = [_masked(hashes, places, number, mask) for number, mask in enumerate(MASKS)]
-    return F.when(F.size(hashes) >= len(MASKS[0]), F.concat(*per_mask))
+def _with_seeds(texts: DataFrame, text: str, words: str) -> DataFrame:
+    """Replace a text by its word hashes and the seeds at every word: columns ``words``, ``_seed`` and ``_at``.
 
+    The words are bound once before their places are visited.  The outer form of
+    explode keeps Spark from deriving a filter that would compute them again.
+    """
+
+    def seeds(found: Column) -> Column:
+        n = F.size(found)
+        places = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+
+        def masked(number: int, mask: tuple[int, ...]) -> Column:
+            return F.transform(places, lambda i: F.when(
+                i + mask[-1] < n, F.xxhash64(F.lit(number), *[F.get(found, i + k) for k in mask])))
+
+        return F.struct(found.alias("words"), F.concat(*[masked(*m) for m in enumerate(MASKS)]).alias("seeds"))
 
-def _masked(hashes: str, places: Column, number: int, mask: tuple[int, ...]) -> Column:
-    return F.transform(places, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in mask]))
+    bound = texts.withColumn("_both", F.transform(F.array(_word_hashes(text)), seeds)[0]).drop(text)
+    placed = bound.select("*", F.posexplode_outer("_both.seeds").alias("_place", "_seed"))
+    return placed.withColumns({words: F.col("_both.words"), "_at": F.col("_place") % F.greatest(F.size("_both.words"), F.lit(1))}).drop("_both", "_place")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -42,38 +53,36 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Words are runs of letters and digits in lower case.  A document overlaps an
     item where, side by side, at least 80% of some 13 consecutive words agree
     (of all words, if the item is shorter).  Items under five words, null and
-    empty texts never match.
+    empty texts never match; neither do pairs that share no seed.
 
-    The benchmark's seeds are counted first: up to two million are broadcast,
-    beyond that the seeds of both sides are shuffled to each other.
+    The benchmark is broadcast in blocks of about a million seeds, each of which
+    meets all documents, so a broadcast stays small however large the benchmark is.
     """
-    items = benchmark.select(F.col(item_key).alias("item_id"), _word_hashes(item_text).alias("item"))
-    items = materialize(items.where(F.size("item") >= len(MASKS[0])).distinct(), "benchmark")
-    seeds = items.select("item_id", "item", F.posexplode(_seeds("item")).alias("_at", "_seed"))
-    seeds = seeds.select("item_id", "_seed", (F.col("_at") % F.size("item")).alias("_item_at"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    words = docs.select(F.col(key).alias("doc_id"), _word_hashes(text).alias("_doc")).withColumn("_seeds", _seeds("_doc"))
-    placed = words.select("doc_id", "_doc", F.posexplode("_seeds").alias("_at", "_seed"))
-    hits = placed.join(seeds, "_seed").select(
-        "doc_id", "_doc", "item_id", (F.col("_at") % F.size("_doc") - F.col("_item_at")).alias("start"))
-    same = F.transform("item", lambda word, i: (F.get("_doc", F.col("start") + i) == word).cast("int"))
-    width = F.least(F.size("item"), F.lit(OVERLAP))
-    compared = hits.join(items, "item_id").select(
-        "doc_id", "item_id", "start", width.alias("_width"),
-        F.transform(same, lambda x: F.coalesce(x, F.lit(0))).alias("_same"))
-    best = F.array_max(F.transform(F.sequence(F.lit(0), F.size("_same") - F.col("_width")), lambda s: F.aggregate(
-        F.slice("_same", s + 1, F.col("_width")), F.lit(0), lambda a, x: a + x)))
-    scored = compared.select("doc_id", "item_id", "start", (best / F.col("_width")).alias("similarity"),
-                             F.aggregate("_same", F.lit(0), lambda a, x: a + x).alias("equal_words"))
-    found = scored.where(F.col("similarity") >= SIMILARITY)
-    return (found.groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", "equal_words", (-F.col("start")).alias("_before"))).alias("_best"))
-            .select("doc_id", "item_id", (-F.col("_best._before")).alias("first_word"),
-                    F.col("_best.equal_words").alias("equal_words"), F.col("_best.similarity").alias("similarity")))
-
-
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    found = materialize(benchmark_overlaps(docs, benchmark, key).select(F.col("doc_id").alias(key)).distinct(), "leaks")
-    return docs.join(found, key, "left_anti").select(docs.columns)
+    items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("_text"))
+    seeds = materialize(_with_seeds(items, "_text", "item").where("_seed is not null").distinct(), "benchmark")
+    blocks = seeds.count() // SEEDS_AT_ONCE + 1
+    placed = _with_seeds(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")), "_text", "_doc")
+    hits = None
+    for block in range(blocks):
+        part = seeds.where(F.pmod(F.xxhash64("_seed"), F.lit(blocks)) == block).withColumnRenamed("_at", "_item_at")
+        start = F.col("_at") - F.col("_item_at")
+        same = F.transform("item", lambda word, i: F.coalesce(
+            (F.when(start + i >= 0, F.get("_doc", start + i)) == word).cast("int"), F.lit(0)))
+        met = placed.join(F.broadcast(part), "_seed").select("doc_id", "item_id", start.alias("start"), same.alias("_same"))
+        hits = met if hits is None else hits.union(met)
+    hits = materialize(hits.distinct(), "hits")
+    width = F.least(F.size("_same"), F.lit(OVERLAP))
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_same") - width + 1), lambda first: F.aggregate(
+        F.slice("_same", first, width), F.lit(0), lambda total, x: total + x)))
+    scored = hits.select("doc_id", "item_id", "start", (best / width).alias("similarity"),
+                         F.aggregate("_same", F.lit(0), lambda total, x: total + x).alias("equal_words"))
+    closest = scored.where(100 * F.col("similarity") >= PERCENT).groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("similarity", "equal_words", (-F.col("start")).alias("_before"))).alias("_best"))
+    return closest.select("doc_id", "item_id", (-F.col("_best._before")).alias("first_word"),
+                          F.col("_best.equal_words").alias("equal_words"), F.col("_best.similarity").alias("similarity"))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark passage, with their columns as they were."""
+    found = materialize(benchmark_overlaps(docs, benchmark, key, text).select(F.col("doc_id").alias("_leaked")).distinct(), "leaks")
+    return docs.join(found, docs[key].eqNullSafe(found["_leaked"]), "left_anti")

@@ -51,7 +51,8 @@ def _flight(sizes: list[int], chances: list[float], draw: random.Random, land: b
     """Move the chances of a block until at most two lie between 0 and 1.
 
     Three documents leave one direction that keeps their number and their words.
-    With ``land`` the last ones are rounded so that the words come closest.
+    With ``land`` the last ones are rounded, and the words that this adds or loses
+    are made up for by changing as few documents as fit, large ones first.
     """
     settled, open_units = list(chances), []
     for unit, chance in enumerate(chances):
@@ -70,12 +71,15 @@ def _flight(sizes: list[int], chances: list[float], draw: random.Random, land: b
             moved = settled[u] + step * m
             settled[u] = 0.0 if moved < CLOSE else 1.0 if moved > 1 - CLOSE else moved
         open_units = [u for u in open_units if 0 < settled[u] < 1]
-    if land and open_units:
-        wanted = sum(sizes[u] * settled[u] for u in open_units)
-        picks = [[p >> n & 1 for n in range(len(open_units))] for p in range(2 ** len(open_units))]
-        best = min(picks, key=lambda pick: abs(wanted - sum(sizes[u] for u, x in zip(open_units, pick) if x)))
-        for u, x in zip(open_units, best):
-            settled[u] = float(x)
+    if land:
+        for u in open_units:
+            settled[u] = float(round(settled[u]))
+        missing = sum(s * c for s, c in zip(sizes, chances)) - sum(s * c for s, c in zip(sizes, settled))
+        for unit in sorted(range(len(sizes)), key=lambda u: -sizes[u]):
+            change = -sizes[unit] if settled[unit] else sizes[unit]
+            if abs(missing - change) < abs(missing):
+                missing -= change
+                settled[unit] = 1.0 - settled[unit]
     return settled
 
 
@@ -130,3 +134,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         mixed = mixed.union(part)
     return mixed.select("doc_id", "source", "size", "source_size", "target",
                         (F.col("_whole") + F.col("chance")).cast("long").alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """Every document as often as the mix takes it, with its columns as they were.
+
+    Rows that repeat an id are each taken as often as the one that is taken most.
+    """
+    taken = mix_sources(docs, key, source, text).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    taken = materialize(taken.where("_copies > 0"), "copies")
+    joined = docs.join(taken, docs[key].eqNullSafe(taken["_id"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[docs[c] for c in docs.columns])

@@ -103,3 +103,17 @@ def judge(metrics: DataFrame, hosts: DataFrame, host: str = "source") -> DataFra
     joined = metrics.join(verdicts, metrics[host].eqNullSafe(verdicts["_host"]), "left")
     kept = ~F.col("base_failed") & ~(F.col("rule_failed") & F.col("_distrusted"))
     return joined.withColumn("host_rate", F.col("_rate")).withColumn("kept", kept).drop("_host", "_rate", "_distrusted")
+
+
+def without_poor_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that the rules and their host's record let pass, with their columns as they were.
+
+    Only the rejected ones travel: a row goes if a row of its id and text was rejected.
+    """
+    narrow = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"), F.col(host).alias("_from"))
+    metrics = document_metrics(narrow, "_text").select(
+        "_id", F.xxhash64("_text").alias("_hash"), "_from", "base_failed", "rule_failed")
+    metrics = materialize(metrics, "quality")
+    poor = judge(metrics, host_verdicts(metrics, "_from"), "_from").where("not kept").select("_id", "_hash").distinct()
+    poor = materialize(poor, "poor")
+    return docs.join(poor, docs[key].eqNullSafe(poor["_id"]) & (F.xxhash64(docs[text]) == poor["_hash"]), "left_anti")
