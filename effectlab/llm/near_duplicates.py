@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash.
 
-The shingles of a document fall into 128 buckets.  Each bucket keeps its least
+The shingles of a document fall into 256 buckets.  Each bucket keeps its least
 value as a number of leading zeros and ten bits of mantissa, 16 bits in all.
-Four registers make a band; documents that agree in a band are compared first by
+Eight registers in a row make a band, and bands overlap by half; documents that agree in a band are compared first by
 their registers and then on their full shingle sets.
 """
 
@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from effectlab.llm.components import connected_components
 from effectlab.llm.storage import materialize
-from effectlab.llm.words import chunks, window_hashes, word_hashes
+from effectlab.llm.words import chunks, mix, window_hashes, word_hashes
 
-REGISTER_BITS = 7
+REGISTER_BITS = 8
 REGISTERS = 1 << REGISTER_BITS
 VALUE_BITS = 64 - REGISTER_BITS
 MANTISSA_BITS = 10
 CHANCE_MATCH = 2.0 ** -MANTISSA_BITS / 1.5
 DEVIATIONS = 6
+TURN_SALT = 40503
+TURN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _BOUNDS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(VALUE_BITS)
 
@@ -38,34 +40,59 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles[start:end - size + 1]) if n >= size else window_hashes(words[start:end], n) if n else shingles[:0]
 
 
+def _least_per_bucket(hashes: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filled buckets and the register of each, taken from its least value in the first turn that reaches it."""
+    buckets, values = hashes >> np.uint64(VALUE_BITS), hashes & np.uint64((1 << VALUE_BITS) - 1)
+    order = np.lexsort((values, turns, buckets))
+    filled, first = np.unique(buckets[order], return_index=True)
+    chosen = order[first]
+    mantissa, bits = np.frexp(values[chosen].astype(np.float64))
+    kept = (VALUE_BITS - bits << MANTISSA_BITS) | ((mantissa * (2 << MANTISSA_BITS)).astype(np.int64) & (1 << MANTISSA_BITS) - 1)
+    return filled.astype(np.int64), (kept ^ turns[chosen] * TURN_SALT & 0xFFFF).astype(np.uint16)
+
+
 def _registers(shingles: np.ndarray) -> np.ndarray:
-    """Bands of four registers as 64-bit numbers; an empty bucket borrows from the next one that is filled."""
+    """The registers, four to a 64-bit number.
+
+    One pass fills most buckets of a long text.  The shingles are hashed anew,
+    turn after turn, until the rest are filled too, so the registers of a short
+    text are as independent as those of a long one.
+    """
     at = np.searchsorted(shingles, _BOUNDS)
     least = shingles[np.minimum(at, len(shingles) - 1)]
-    filled = np.flatnonzero((at < len(shingles)) & (least >> np.uint64(VALUE_BITS) == np.arange(REGISTERS, dtype=np.uint64)))
-    mantissa, bits = np.frexp((least[filled] & np.uint64((1 << VALUE_BITS) - 1)).astype(np.float64))
-    kept = (VALUE_BITS - bits << MANTISSA_BITS) | ((mantissa * (2 << MANTISSA_BITS)).astype(np.int64) & (1 << MANTISSA_BITS) - 1)
-    source = np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)
-    return kept.astype(np.uint16)[source].view(np.int64)
+    reached = np.flatnonzero((at < len(shingles)) & (least >> np.uint64(VALUE_BITS) == np.arange(REGISTERS, dtype=np.uint64)))
+    registers, empty = np.zeros(REGISTERS, np.uint16), np.ones(REGISTERS, bool)
+    registers[reached] = _least_per_bucket(least[reached], np.zeros(len(reached), np.int64))[1]
+    empty[reached] = False
+    turn = 1
+    while empty.any():
+        turns = np.repeat(np.arange(turn, turn + -(-4 * REGISTERS // len(shingles))), len(shingles))
+        again = mix(np.resize(shingles, len(turns)) + turns.astype(np.uint64) * TURN_STEP)
+        again, turns = (x[empty[again >> np.uint64(VALUE_BITS)]] for x in (again, turns))
+        filled, found = _least_per_bucket(again, turns)
+        registers[filled] = found
+        empty[filled] = False
+        turn += -(-4 * REGISTERS // len(shingles))
+    return registers.view(np.int64)
 
 
 def _sign(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in chunks(whole, 1)):
-        sizes, sums, squares, bands = [], [], [], []
+        sizes, sums, squares, registers = [], [], [], []
         for shingles in _shingle_sets(batch.column(1), size):
             sizes.append(len(shingles))
             sums.append(shingles.sum(dtype=np.uint64).astype(np.int64))
             squares.append((shingles * (shingles | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64))
-            bands.append(_registers(shingles) if len(shingles) else None)
+            registers.append(_registers(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(squares, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "square", "bands"])
+             pa.array(registers, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "square", "registers"])
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Number of shingles, a fingerprint of their set, and bands of registers for every document."""
+    """Number of shingles, a fingerprint of their set, and the registers of every document."""
     return docs.mapInArrow(lambda batches: _sign(batches, size),
-                           "doc_id long, n_shingles long, sum long, square long, bands array<long>")
+                           "doc_id long, n_shingles long, sum long, square long, registers array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -95,12 +122,12 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
     near = pairs
     for end in ("a", "b"):
         near = near.join(signed.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"),
-                                       F.col("bands").alias(f"bands_{end}")), end)
+                                       F.col("registers").alias(f"registers_{end}")), end)
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    share = _equal_registers(F.col("bands_a"), F.col("bands_b")) / F.lit(REGISTERS)
+    share = _equal_registers(F.col("registers_a"), F.col("registers_b")) / F.lit(REGISTERS)
     estimate = (share - CHANCE_MATCH) / (1 - CHANCE_MATCH)
     wanted = percent / 100
-    slack = DEVIATIONS * F.sqrt(F.lit(wanted * (1 - wanted)) / F.least(F.lit(REGISTERS), small))
+    slack = DEVIATIONS * (wanted * (1 - wanted) / REGISTERS) ** 0.5
     near = near.where((100 * small >= percent * large) & (estimate >= wanted - slack)).select("a", "b")
     full = near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a")), "a")
     full = full.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b")), "b")
@@ -129,9 +156,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("_first"))
     classes = materialize(classes, "classes")
     firsts = signed.join(classes.select(F.col("_first").alias("doc_id")), "doc_id", "left_semi")
-    firsts = materialize(firsts.select("doc_id", "n_shingles", "bands"), "firsts")
+    firsts = materialize(firsts.select("doc_id", "n_shingles", "registers"), "firsts")
 
-    cells = firsts.select("doc_id", F.posexplode("bands").alias("_band", "_key"))
+    bands = F.transform("registers", lambda word, i: F.xxhash64(word, F.get("registers", (i + 1) % (REGISTERS // 4))))
+    cells = firsts.select("doc_id", "n_shingles", F.posexplode(bands).alias("_band", "_key"))
     crowded = cells.groupBy("_band", "_key").agg(F.min("doc_id").alias("_head"), F.count("*").alias("_n")).where("_n > 1")
     members = materialize(cells.join(crowded.drop("_n"), ["_band", "_key"]), "members")
     sets = materialize(shingle_sets(rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), size), "sets")
@@ -139,7 +167,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     tried = materialize(members.where("doc_id != _head").select(F.col("_head").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
     links = materialize(_confirmed(tried, firsts, sets, percent), "confirmed")
     parts = connected_components(links, "a", "b")
-    apart = _across_parts(members, parts).join(tried, ["a", "b"], "left_anti")
+    apart = _across_parts(members, parts, percent).join(tried, ["a", "b"], "left_anti")
     more = materialize(_confirmed(apart, firsts, sets, percent), "confirmed")
     if not more.isEmpty():
         parts = connected_components(links.union(more), "a", "b")
@@ -151,22 +179,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _across_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+def _across_parts(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share a band but lie in different parts.
 
     In each cell, only the documents outside its largest part are matched with
-    the others.
+    the others, and only where their sizes allow a link.
     """
     cell = ["_band", "_key"]
     placed = members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        *cell, "doc_id", F.coalesce("component", "doc_id").alias("_part"))
+        *cell, "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("_part"))
     sizes = placed.groupBy(*cell, "_part").count()
     split = sizes.groupBy(cell).agg(F.max(F.struct("count", "_part")).alias("_largest"), F.count("*").alias("_parts"))
     split = split.where("_parts > 1").select(*cell, F.col("_largest._part").alias("_main"))
     placed = materialize(placed.join(split, cell), "parts")
-    outside = placed.where("_part != _main").select(*cell, F.col("doc_id").alias("_x"), F.col("_part").alias("_x_part"))
+    outside = placed.where("_part != _main").select(
+        *cell, F.col("doc_id").alias("_x"), F.col("_part").alias("_x_part"), F.col("n_shingles").alias("_x_size"))
     met = placed.join(outside, cell).where(
-        (F.col("_part") != F.col("_x_part")) & ((F.col("_part") == F.col("_main")) | (F.col("doc_id") < F.col("_x"))))
+        (F.col("_part") != F.col("_x_part"))
+        & (100 * F.least("n_shingles", "_x_size") >= percent * F.greatest("n_shingles", "_x_size"))
+        & ((F.col("_part") == F.col("_main")) | (F.col("doc_id") < F.col("_x"))))
     return met.select(F.least("doc_id", "_x").alias("a"), F.greatest("doc_id", "_x").alias("b")).distinct()
 
 

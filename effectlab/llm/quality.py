@@ -38,12 +38,13 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def document_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the columns of ``METRICS``, ``base_failed`` and ``rule_failed`` to every document.
+    """Add the columns of ``METRICS``, ``base_failed``, ``garbled`` and ``rule_failed`` to every document.
 
     A word is a run of characters other than ASCII white space.  ``base_failed``
     marks documents under 10 words and those with over a fifth of their words in
-    repeated five-word windows.  ``rule_failed`` also counts documents with many
-    symbols, repeated lines, or words of odd length.  A null text counts as empty
+    repeated five-word windows, ``garbled`` those with a symbol for every twenty
+    characters.  ``rule_failed`` counts both, and documents with many repeated lines
+    or words of odd length.  A null text counts as empty
     and fails.  Columns of these names in the input are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -66,11 +67,13 @@ def document_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     out = out.withColumn("base_failed", base)
     odd = (
-        (10 * F.col("n_symbols") > F.col("word_chars"))
-        | (10 * F.col("n_dup_lines") > 3 * F.size("_lines"))
+        (10 * F.col("n_dup_lines") > 3 * F.size("_lines"))
         | (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words"))
     )
-    return out.withColumn("rule_failed", F.col("base_failed") | odd).drop("_words", "_windows", "_lines")
+    garbled = 20 * F.col("n_symbols") > F.col("word_chars")
+    return out.withColumns({
+        "rule_failed": F.col("base_failed") | garbled | odd, "garbled": garbled,
+    }).drop("_words", "_windows", "_lines")
 
 
 def host_verdicts(metrics: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
@@ -95,13 +98,13 @@ def host_verdicts(metrics: DataFrame, host: str = "source", max_rate: float = 0.
 def judge(metrics: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
     """Add ``host_rate`` and ``kept``: the host's verdict joined back to its documents.
 
-    A document that fails a base rule goes.  The milder rules alone remove a
+    A document that fails a base rule or is garbled goes.  The milder rules alone remove a
     document only when its host is distrusted, so clean documents stay wherever
     they come from.
     """
     verdicts = hosts.select("_host", F.col("host_rate").alias("_rate"), F.col("host_distrusted").alias("_distrusted"))
     joined = metrics.join(verdicts, metrics[host].eqNullSafe(verdicts["_host"]), "left")
-    kept = ~F.col("base_failed") & ~(F.col("rule_failed") & F.col("_distrusted"))
+    kept = ~F.col("base_failed") & ~F.col("garbled") & ~(F.col("rule_failed") & F.col("_distrusted"))
     return joined.withColumn("host_rate", F.col("_rate")).withColumn("kept", kept).drop("_host", "_rate", "_distrusted")
 
 
@@ -112,7 +115,7 @@ def without_poor_documents(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     narrow = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"), F.col(host).alias("_from"))
     metrics = document_metrics(narrow, "_text").select(
-        "_id", F.xxhash64("_text").alias("_hash"), "_from", "base_failed", "rule_failed")
+        "_id", F.xxhash64("_text").alias("_hash"), "_from", "base_failed", "garbled", "rule_failed")
     metrics = materialize(metrics, "quality")
     poor = judge(metrics, host_verdicts(metrics, "_from"), "_from").where("not kept").select("_id", "_hash").distinct()
     poor = materialize(poor, "poor")
