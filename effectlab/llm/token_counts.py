@@ -68,7 +68,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
         lambda batches: _scan(batches, separator, dtype, block_tokens), "path string, total long, block long, ends array<long>"), "separators")
 
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = scanned.select("path", "block", F.size("ends").alias("_n"), F.element_at("ends", -1).alias("_last")).select(
+    carried = scanned.select("path", "block", F.size("ends").alias("_n"), F.try_element_at("ends", F.lit(-1)).alias("_last")).select(
         "path", "block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"),
         F.coalesce(F.last("_last", ignorenulls=True).over(before), F.lit(-1)).alias("_before"))
     ends = scanned.where(F.size("ends") > 0).join(carried, ["path", "block"])
