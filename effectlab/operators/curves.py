@@ -101,11 +101,15 @@ def qini_auc(long: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*keys, F.col("_n").alias("n_rows"), F.when(F.col("_ok"), value).alias("qini_auc"))
 
 
-def ranked_rows(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows with ``rank`` 1..N by score descending (ties by hash of user_id) and ``N``."""
+def ranked_rows(long: DataFrame, keys: list[str], both_arms: bool = True) -> DataFrame:
+    """Rows with ``rank`` 1..N by score descending (ties by hash of user_id) and ``N``.
+
+    With ``both_arms``, a group without an arm or with a constant outcome raises an error.
+    """
     ranked = running_totals(long, keys, "score", descending=True,
                             tiebreak=F.xxhash64("user_id", F.lit(TIE_SEED)), split_ties=True)
-    check = group_check(long, keys)
+    check = group_check(long, keys) if both_arms else long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_ok", F.lit(True))
     return ranked.join(check, keys).select(
         "*", F.col("_pos").alias("rank"), F.when(F.col("_ok"), F.col("_n")).alias("N")).drop("_pos", "_n", "_ok")
 

@@ -25,8 +25,8 @@ Z_STREAM = 1.96
 
 
 def event_ts(col: str = "event_time") -> Column:
-    """Epoch seconds (double) as an event timestamp for watermarks."""
-    return F.timestamp_micros((F.col(col) * 1_000_000).cast("long"))
+    """Epoch seconds (double) as an event timestamp for watermarks; NULL for NaN and times out of range."""
+    return F.timestamp_micros((F.col(col) * 1_000_000).try_cast("long"))
 
 
 def interval_pairs(exposures: DataFrame, outcomes: DataFrame, max_lag: int = MAX_LAG_SECONDS,

@@ -209,7 +209,7 @@ def cace(df: DataFrame, outcomes: list[str], exposure: str = "exposure") -> Data
 
 
 def _pct(x: Column, decimals: int) -> Column:
-    return F.coalesce(F.format_string(f"%.{decimals}f", x * 100.0), F.lit("nan"))
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", x * 100.0)).otherwise(F.lit("nan"))
 
 
 def verdict(effects: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def verdict(effects: DataFrame) -> DataFrame:
     prefix = F.when(worked, F.lit("The campaign worked")).otherwise(F.lit("Inconclusive - the CI includes 0"))
     headline = F.concat(
         prefix, F.lit(": "), F.col("outcome"), F.lit(" rate "),
-        F.coalesce(F.format_string("%+.2f", F.col("ate") * 100.0), F.lit("nan")),
+        F.when(F.col("ate").isNotNull(), F.format_string("%+.2f", F.col("ate") * 100.0)).otherwise(F.lit("nan")),
         F.lit("pp (95% CI "), _pct(F.col("ci_low"), 2), F.lit(" to "), _pct(F.col("ci_high"), 2),
         F.lit("pp), relative lift "), _pct(F.col("relative_lift"), 1), F.lit("%"))
     return effects.select("outcome", worked.alias("worked"), headline.alias("headline"),

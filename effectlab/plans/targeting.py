@@ -101,7 +101,7 @@ def best_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
 def budget_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected extra visits when targeting the top 5%, 10%, ..., 100% by score, per strategy and split."""
     keys = ["strategy", "split"]
-    return pol.budget_curve(cv.ranked_rows(_long(spark, base_dir, ["val", "test"]), keys), keys)
+    return pol.budget_curve(cv.ranked_rows(_long(spark, base_dir, ["val", "test"]), keys, both_arms=False), keys)
 
 
 def business_impact(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,7 +87,6 @@ def read_in_arrival_order(spark: SparkSession, base_dir: str, name: str) -> Data
 
     Adds ``_file`` and ``_row`` (0-based row index inside the file, from the
     Parquet reader's hidden metadata).  Turning these into one global position
-    is done by :func:`effectlab.operators.ordering.with_global_position`, which
     needs only one small per-file count table, never a single-partition sort.
     """
     df = read_table(spark, base_dir, name)
