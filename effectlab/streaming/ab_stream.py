@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,9 +62,12 @@ def await_pairs(spark: SparkSession, query: StreamingQuery, out_dir: str, expect
 
 
 def read_pair_count(spark: SparkSession, out_dir: str) -> int:
+    """Pairs counted so far; 0 before the first batch is written."""
     try:
         row = spark.read.parquet(f"{out_dir}/partials").selectExpr("sum(n_t + n_c) AS n").collect()[0]
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return 0
     return int(row["n"] or 0)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from effectlab.operators import curves, events, experiment, policy, profile
 from effectlab.sources import streams
+from effectlab.streaming.ab_stream import read_pair_count
 
 
 def test_verdict_without_a_lift_says_nan(spark):
@@ -37,3 +40,13 @@ def test_bus_rejects_quoted_times_and_trailing_text(spark):
 def test_times_that_are_no_number_have_no_timestamp(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,), (0.0,)], "event_time double")
     assert [r[0] is None for r in df.select(events.event_ts()).collect()] == [True, True, True, False]
+
+
+def test_pair_count_is_zero_only_before_the_first_batch(spark, tmp_path):
+    assert read_pair_count(spark, str(tmp_path)) == 0
+    (tmp_path / "partials").mkdir()
+    assert read_pair_count(spark, str(tmp_path)) == 0
+    # A made-up file that is no Parquet.
+    (tmp_path / "partials" / "broken.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_pair_count(spark, str(tmp_path))
