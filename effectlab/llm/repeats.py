@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.llm.words import chunks, mix, window_hashes, word_hashes
+from effectlab.llm.words import chunks, window_hashes, word_hashes
 
 PREFIX = 8
 NO_ID = np.iinfo(np.int64).min
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per prefix: its hash, document, first suffix, and the 32-bit hashes of the consecutive passages it names."""
+    """One row per prefix: its hash, document, first suffix, and the 64-bit hashes of the consecutive passages it names."""
     choices = length - PREFIX + 1
     for batch in (part for whole in batches for part in chunks(whole, 1)):
         edges, words = word_hashes(batch.column(1))
@@ -37,9 +37,8 @@ def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         doc = np.searchsorted(edges, starts[first], side="right") - 1
         ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc]
-        offsets = np.append(first, len(starts)).astype(np.int32) * 4
-        hashes = (passages[starts] >> np.uint64(32)).astype(np.uint32)
-        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(hashes)])
+        offsets = np.append(first, len(starts)).astype(np.int32) * 8
+        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(passages[starts])])
         yield pa.RecordBatch.from_arrays(
             [pa.array(prefixes[chosen[first]].view(np.int64)), pa.array(ids, pa.int64()),
              pa.array((starts[first] - edges[doc]).astype(np.int32)), packed], ["prefix", "doc_id", "start", "passages"])
@@ -56,15 +55,14 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         prefix, doc, start = (batch.column(i).to_numpy() for i in range(3))
         packed = batch.column(3)
-        bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 4
-        hashes = np.frombuffer(packed.buffers()[2], np.uint32)[bounds[0]:bounds[-1]]
+        bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 8
+        hashes = np.frombuffer(packed.buffers()[2], np.uint64)[bounds[0]:bounds[-1]]
         counts = np.diff(bounds)
         again = np.concatenate([[(prefix[0], doc[0], start[0]) == end], (prefix[1:] == prefix[:-1]) & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1])])
         row = np.repeat(np.arange(len(prefix)), counts)
         place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        keys = mix(prefix.view(np.uint64)[row] + mix(hashes.astype(np.uint64)))
         use = ~again[row]
-        row, place, keys = row[use], place[use], keys[use]
+        row, place, keys = row[use], place[use], hashes[use]
         distinct, at = np.unique(keys, return_index=True)
         repeated = np.ones(len(keys), bool)
         repeated[at] = np.isin(distinct, seen) if prefix[0] == last else False
