@@ -59,23 +59,25 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 def plain_spelling(url: Column) -> Column:
     """One spelling for addresses that sites serve alike.
 
-    Without scheme, ``www.`` or ``m.``, fragment, tracking parameters, a trailing slash and ``.html``.
+    Without scheme, ``www.`` or ``m.``, fragment, tracking parameters, a trailing slash and ``.html``.  A ``://``
+    further on is escaped, so that no spelling reads as an address itself.
     """
     host = F.regexp_replace(host_of(url), r"^(?:www|m)\.", "")
     path = F.regexp_replace(path_of(url), r"(?:/|/index\.html?|\.html?)$", "")
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
     kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(r"^(?:utm_\w+|ref|fbclid|gclid)(?:=|$)"))
-    return F.concat(host, path, F.lit("?"), F.array_join(F.array_sort(kept), "&"))
+    spelling = F.concat(host, path, F.lit("?"), F.array_join(F.array_sort(kept), "&"))
+    return F.replace(spelling, F.lit("://"), F.lit(":%2F%2F"))
 
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Links between every address and its plain spelling, and the addresses its page redirects to or calls canonical."""
+    """Links from every page's address to those it redirects to or calls canonical, and from all of them to their plain spellings."""
     own = pages.where(host_of(F.col(url)) != "")
-    spelled = own.select(F.col(url).alias("a"), plain_spelling(F.col(url)).alias("b"))
     declared = own.select(F.col(url).alias("a"), F.explode(F.array(
         F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))).alias("_to"))
     declared = declared.where(host_of(F.col("_to")) != "")
-    return (spelled.union(declared.select("a", plain_spelling(F.col("_to")).alias("b")))).distinct()
+    addresses = own.select(F.col(url).alias("a")).union(declared.select("_to"))
+    return declared.union(addresses.select("a", plain_spelling(F.col("a")))).toDF("a", "b").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html", default: str = "allow") -> DataFrame:
