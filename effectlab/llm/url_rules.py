@@ -70,11 +70,35 @@ def plain_spelling(url: Column) -> Column:
     return F.replace(spelling, F.lit("://"), F.lit(":%2F%2F"))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    last = F.element_at(steps, -1)
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                         .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.array_append(done, step)))
+    return F.concat(F.lit("/"), F.array_join(walked, "/"), F.when(last.isin(".", "..") & (F.size(walked) > 0), "/").otherwise(""))
+
+
+def link_target(link: Column, page: Column) -> Column:
+    """The address that a link on a page leads to: links may leave out the scheme, the host or the start of the path."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(page), r"(?s)^(.*/)", 1)
+    full = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path_of(page), link))
+            .when(link.startswith("#"), F.concat(F.regexp_extract(page, r"(?s)^([^#]*)", 1), link))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+    parts = [F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)([^?#]*)(.*)$", i) for i in (1, 2, 3)]
+    return F.when(path_of(full).rlike(r"/\.\.?(?:/|$)"), F.concat(parts[0], _without_dots(parts[1]), parts[2])).otherwise(full)
+
+
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links from every page's address to those it redirects to or calls canonical, and from all of them to their plain spellings."""
     own = pages.where(host_of(F.col(url)) != "")
     declared = own.select(F.col(url).alias("a"), F.explode(F.array(
         F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))).alias("_to"))
+    declared = declared.where(F.col("_to") != "").withColumn("_to", link_target(F.col("_to"), F.col("a")))
     declared = declared.where(host_of(F.col("_to")) != "")
     addresses = own.select(F.col(url).alias("a")).union(declared.select("_to"))
     return declared.union(addresses.select("a", plain_spelling(F.col("a")))).toDF("a", "b").distinct()
