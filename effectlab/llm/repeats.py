@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.llm.words import chunks, window_hashes, word_hashes
@@ -23,10 +23,13 @@ NO_ID = np.iinfo(np.int64).min
 
 
 def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per prefix: its hash, document, first suffix, and the 64-bit hashes of the consecutive passages it names."""
+    """One row per prefix: half its hash, the document, first suffix, and the 64-bit hashes of the consecutive passages it names.
+
+    Prefixes only bring passages together, so two that share a group do no harm.
+    """
     choices = length - PREFIX + 1
-    for batch in (part for whole in batches for part in chunks(whole, 1)):
-        edges, words = word_hashes(batch.column(1))
+    for batch in (part for whole in batches for part in chunks(whole, 2)):
+        edges, words = word_hashes(batch.column(2))
         if len(words) < length:
             continue
         prefixes = window_hashes(words, PREFIX)
@@ -36,16 +39,16 @@ def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         chosen = starts + np.lib.stride_tricks.sliding_window_view(prefixes, choices)[starts].argmin(axis=1)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         doc = np.searchsorted(edges, starts[first], side="right") - 1
-        ids = batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)[doc]
+        ids, ties = (batch.column(i).to_numpy()[doc] for i in range(2))
         offsets = np.append(first, len(starts)).astype(np.int32) * 8
         packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(passages[starts])])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(prefixes[chosen[first]].view(np.int64)), pa.array(ids, pa.int64()),
-             pa.array((starts[first] - edges[doc]).astype(np.int32)), packed], ["prefix", "doc_id", "start", "passages"])
+            [pa.array((prefixes[chosen[first]] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(ties), pa.array(ids),
+             pa.array((starts[first] - edges[doc]).astype(np.int32)), packed], ["prefix", "tie", "id", "start", "passages"])
 
 
 def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of passages that also start earlier, from rows in the order of prefix, document and start.
+    """Runs of passages that also start earlier, from rows in the order of prefix, document (id and tie) and start.
 
     Of a prefix that goes on in the next batch, only its distinct passages are remembered.
     """
@@ -53,12 +56,13 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        prefix, doc, start = (batch.column(i).to_numpy() for i in range(3))
-        packed = batch.column(3)
+        prefix, tie, doc, start = (batch.column(i).to_numpy() for i in range(4))
+        packed = batch.column(4)
         bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 8
         hashes = np.frombuffer(packed.buffers()[2], np.uint64)[bounds[0]:bounds[-1]]
         counts = np.diff(bounds)
-        again = np.concatenate([[(prefix[0], doc[0], start[0]) == end], (prefix[1:] == prefix[:-1]) & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1])])
+        same = [column[1:] == column[:-1] for column in (prefix, doc, tie, start)]
+        again = np.concatenate([[(prefix[0], doc[0], tie[0], start[0]) == end], np.logical_and.reduce(same)])
         row = np.repeat(np.arange(len(prefix)), counts)
         place = start[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         use = ~again[row]
@@ -68,29 +72,34 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated[at] = np.isin(distinct, seen) if prefix[0] == last else False
         tail = keys[prefix[row] == prefix[-1]]
         seen = np.union1d(seen, tail) if prefix[-1] == last else np.unique(tail)
-        last, end = prefix[-1], (prefix[-1], doc[-1], start[-1])
+        last, end = prefix[-1], (prefix[-1], doc[-1], tie[-1], start[-1])
         row, place = row[repeated], place[repeated]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(place) != 1)])) if len(row) else np.empty(0, np.int64)
         ends = np.append(new[1:], len(row)) - 1 if len(row) else new
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[row[new]]), pa.array(place[new].astype(np.int32)), pa.array(place[ends].astype(np.int32))],
-            ["doc_id", "first", "last"])
+            [pa.array(doc[row[new]]), pa.array(tie[row[new]]), pa.array(place[new].astype(np.int32)), pa.array(place[ends].astype(np.int32))],
+            ["id", "tie", "first", "last"])
 
 
 def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
-    """Runs of passages of ``length`` words that start earlier in the corpus: doc_id, first and last start."""
-    suffixes = docs.mapInArrow(lambda batches: _suffixes(batches, length), "prefix long, doc_id long, start int, passages binary")
-    ordered = suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc_id", "start")
-    return ordered.mapInArrow(_repeats, "doc_id long, first int, last int")
+    """Runs of passages of ``length`` words that start earlier in the corpus: id, tie, first and last start.
+
+    Takes the columns id, tie and text; id and tie order the documents, and rows that agree in both have the same text.
+    """
+    suffixes = docs.mapInArrow(lambda batches: _suffixes(batches, length), "prefix int, tie long, id long, start int, passages binary")
+    ordered = suffixes.repartition("prefix").sortWithinPartitions("prefix", "id", "tie", "start")
+    return ordered.mapInArrow(_repeats, "id long, tie long, first int, last int")
 
 
 def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in chunks(whole, 1)):
         totals, removed, kept = [], [], []
-        for text, runs in zip(batch.column(1), batch.column(2)):
+        for text, runs, copy in zip(batch.column(1), batch.column(2), batch.column(3)):
             words = (text.as_py() or b"").split()
             totals.append(len(words))
-            if runs.is_valid:
+            if copy.as_py() > 1 and len(words) >= length:
+                words = []
+            elif runs.is_valid:
                 change = np.zeros(len(words) + 1, np.int64)
                 first, last = (runs.values.field(i).to_numpy() for i in range(2))
                 np.add.at(change, np.minimum(first, len(words)), 1)
@@ -108,11 +117,19 @@ def without_repeats(docs: DataFrame, length: int = 20, key: str = "doc_id", text
 
     A word goes if any ``length`` consecutive words around it also start earlier,
     in a document with a smaller doc_id or earlier in the same one.  The kept
-    words are joined by single spaces.  A null text is empty; documents without
-    a doc_id count as one that comes first, and so do rows that repeat a doc_id.
+    words are joined by single spaces.  A null text is empty.  Documents without a
+    doc_id come first.  Rows that share a doc_id, or have none, are ordered by a
+    hash of their text; of those with the same text too, one counts as the first.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    runs = repeated_passages(rows, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    runs = runs.withColumnRenamed("doc_id", "_id")
-    joined = rows.join(runs, F.coalesce(rows["doc_id"], F.lit(int(NO_ID))) == runs["_id"], "left").drop("_id")
+    rows = rows.withColumn("id", F.coalesce("doc_id", F.lit(int(NO_ID))))
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        rows = rows.withColumn("tie", F.lit(0).cast("long"))
+        numbered = rows.withColumn("copy", F.lit(1))
+    else:
+        rows = rows.withColumn("tie", F.xxhash64("text"))
+        numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "tie").orderBy("id")))
+    runs = repeated_passages(rows.select("id", "tie", "text"), length)
+    runs = runs.groupBy("id", "tie").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    joined = numbered.join(runs, ["id", "tie"], "left").select("doc_id", "text", "runs", "copy")
     return joined.mapInArrow(lambda batches: _cut(batches, length), "doc_id long, n_words long, n_removed long, text string")

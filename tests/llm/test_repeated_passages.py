@@ -15,3 +15,20 @@ def cleaned(spark, rows):
 def test_passages_that_agree_in_half_of_their_hash_stay(spark):
     rows = [(n, f"{PHRASE} n{n}") for n in (75422, 253358, 368576, 396992, 392, 186533)]
     assert cleaned(spark, rows) == sorted((i, 0, text) for i, text in rows)
+
+
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    clean, short, other = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 30), ("b", 5), ("c", 35)))
+    repeated = " ".join(f"r{i}" for i in range(25))
+    for shared in (None, 7):
+        rows = [(-3 if shared else None, repeated), (shared, clean), (shared, short), (shared, short), (9, repeated), (9, other)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = [(r["doc_id"], r["n_words"], r["n_removed"]) for r in repeats.without_repeats(docs).collect()]
+        assert sorted(found, key=str) == sorted([(rows[0][0], 25, 0), (shared, 30, 0), (shared, 5, 0), (shared, 5, 0), (9, 25, 25), (9, 35, 0)], key=str)
+
+
+def test_one_of_several_equal_rows_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, text)] * 3 + [(4, text)] * 2, "doc_id long, text string").repartition(3)
+    found = [(r["doc_id"], r["n_removed"]) for r in repeats.without_repeats(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, 0), (None, 40), (None, 40), (4, 40), (4, 40)], key=str)
