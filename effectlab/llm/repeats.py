@@ -4,7 +4,8 @@ Every suffix of the corpus belongs to a prefix group, named by the rarest-lookin
 eight words inside its first twenty.  Equal passages choose the same eight words,
 so they meet in one group, and only one entry per choice is shuffled.  Inside a
 group, the branches that are twenty words deep and hold several suffixes are the
-repeats.
+repeats.  The passages of a very common prefix are grouped one by one instead, and
+what repeats inside one piece of the corpus is settled there.
 """
 
 from __future__ import annotations
@@ -16,20 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectlab.llm.words import chunks, window_hashes, word_hashes
+from effectlab.llm.words import chunks, mix, window_hashes, word_hashes
 
 PREFIX = 8
 NO_ID = np.iinfo(np.int64).min
+SAMPLE = 1 / 16
+COMMON = 500
+SUFFIXES = "prefix int, tie long, known int, id long, start int, passages binary"
 
 
-def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _half(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _suffixes(batches: Iterable[pa.RecordBatch], length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per prefix: half its hash, the document, first suffix, and the 64-bit hashes of the consecutive passages it names.
 
     Prefixes only bring passages together, so two that share a group do no harm.
+    Passages with a prefix in ``common`` each get a row, grouped by the passage.
+    Where all passages of a row start earlier in the same piece of the corpus,
+    the row only gives their number, as ``known``, and any group will do.
     """
     choices = length - PREFIX + 1
     for batch in (part for whole in batches for part in chunks(whole, 2)):
-        edges, words = word_hashes(batch.column(2))
+        ids, ties = (batch.column(i).to_numpy() for i in range(2))
+        order = np.lexsort((ties, ids))
+        ids, ties = ids[order], ties[order]
+        own = np.concatenate([[True], (ids[1:] != ids[:-1]) | (ties[1:] != ties[:-1])])
+        ids, ties = ids[own], ties[own]
+        edges, words = word_hashes(batch.column(2).take(pa.array(order[own])))
         if len(words) < length:
             continue
         prefixes = window_hashes(words, PREFIX)
@@ -37,14 +53,33 @@ def _suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         left = edges[np.repeat(np.arange(1, len(edges)), np.diff(edges))] - np.arange(len(words))
         starts = np.flatnonzero(left[:len(passages)] >= length)
         chosen = starts + np.lib.stride_tricks.sliding_window_view(prefixes, choices)[starts].argmin(axis=1)
-        first = np.flatnonzero(np.diff(chosen, prepend=-1))
-        doc = np.searchsorted(edges, starts[first], side="right") - 1
-        ids, ties = (batch.column(i).to_numpy()[doc] for i in range(2))
-        offsets = np.append(first, len(starts)).astype(np.int32) * 8
-        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(passages[starts])])
+        if not len(starts):
+            continue
+        group, hashes = _half(prefixes[chosen]), passages[starts]
+        alone = np.isin(group, common)
+        group[alone] = _half(hashes[alone])
+        first = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | alone)
+        new = np.zeros(len(starts), bool)
+        new[np.unique(hashes, return_index=True)[1]] = True
+        sent = np.repeat(np.logical_or.reduceat(new, first), np.diff(first, append=len(starts)))
+        known = np.flatnonzero(~sent & (np.concatenate([[True], sent[:-1]]) | (np.diff(starts, prepend=-1) != 1)))
+        n_known = np.add.reduceat((~sent).astype(np.int32), known) if len(known) else known
+        first = first[sent[first]]
+        at = np.concatenate([first, known])
+        doc = np.searchsorted(edges, starts[at], side="right") - 1
+        begins = np.cumsum(sent)[first] - 1
+        offsets = np.concatenate([begins, np.full(len(known) + 1, sent.sum())]).astype(np.int32) * 8
+        packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(hashes[sent])])
+        counts = np.concatenate([np.zeros(len(first), np.int32), n_known.astype(np.int32)])
+        groups = np.where(counts > 0, _half(mix((ids[doc] + starts[at]).view(np.uint64))), group[at])
         yield pa.RecordBatch.from_arrays(
-            [pa.array((prefixes[chosen[first]] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(ties), pa.array(ids),
-             pa.array((starts[first] - edges[doc]).astype(np.int32)), packed], ["prefix", "tie", "id", "start", "passages"])
+            [pa.array(groups), pa.array(ties[doc]), pa.array(counts), pa.array(ids[doc]),
+             pa.array((starts[at] - edges[doc]).astype(np.int32)), packed], ["prefix", "tie", "known", "id", "start", "passages"])
+
+
+def _runs(doc: np.ndarray, tie: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc), pa.array(tie), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["id", "tie", "first", "last"])
 
 
 def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,10 +89,15 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last, end, seen = None, None, np.empty(0, np.uint64)
     for batch in batches:
+        prefix, tie, known, doc, start = (batch.column(i).to_numpy() for i in range(5))
+        settled = known > 0
+        if settled.any():
+            yield _runs(doc[settled], tie[settled], start[settled], (start + known - 1)[settled])
+            batch = batch.filter(pa.array(~settled))
+            prefix, tie, doc, start = (column[~settled] for column in (prefix, tie, doc, start))
         if not batch.num_rows:
             continue
-        prefix, tie, doc, start = (batch.column(i).to_numpy() for i in range(4))
-        packed = batch.column(4)
+        packed = batch.column(5)
         bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 8
         hashes = np.frombuffer(packed.buffers()[2], np.uint64)[bounds[0]:bounds[-1]]
         counts = np.diff(bounds)
@@ -76,9 +116,17 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, place = row[repeated], place[repeated]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(place) != 1)])) if len(row) else np.empty(0, np.int64)
         ends = np.append(new[1:], len(row)) - 1 if len(row) else new
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[row[new]]), pa.array(tie[row[new]]), pa.array(place[new].astype(np.int32)), pa.array(place[ends].astype(np.int32))],
-            ["id", "tie", "first", "last"])
+        yield _runs(doc[row[new]], tie[row[new]], place[new], place[ends])
+
+
+def grouped_passages(docs: DataFrame, length: int) -> DataFrame:
+    """Passages with the group (``prefix``) in which they meet their equals; a sample tells which prefixes are very common."""
+
+    def suffixes(rows: DataFrame, common: np.ndarray) -> DataFrame:
+        return rows.mapInArrow(lambda batches: _suffixes(batches, length, common), SUFFIXES)
+
+    sizes = suffixes(docs.sample(SAMPLE, seed=1), np.empty(0, np.int32)).where("known = 0").groupBy("prefix").count()
+    return suffixes(docs, np.array([r["prefix"] for r in sizes.where(F.col("count") >= COMMON).collect()], np.int32))
 
 
 def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -86,8 +134,7 @@ def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
 
     Takes the columns id, tie and text; id and tie order the documents, and rows that agree in both have the same text.
     """
-    suffixes = docs.mapInArrow(lambda batches: _suffixes(batches, length), "prefix int, tie long, id long, start int, passages binary")
-    ordered = suffixes.repartition("prefix").sortWithinPartitions("prefix", "id", "tie", "start")
+    ordered = grouped_passages(docs, length).repartition("prefix").sortWithinPartitions("prefix", "id", "tie", "start")
     return ordered.mapInArrow(_repeats, "id long, tie long, first int, last int")
 
 

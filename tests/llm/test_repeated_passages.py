@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 from effectlab.llm import repeats
+from tests.llm import plain
 
 PHRASE = " ".join(f"w{i}" for i in range(19))
 
@@ -32,3 +37,16 @@ def test_one_of_several_equal_rows_stays(spark):
     docs = spark.createDataFrame([(None, text)] * 3 + [(4, text)] * 2, "doc_id long, text string").repartition(3)
     found = [(r["doc_id"], r["n_removed"]) for r in repeats.without_repeats(docs).collect()]
     assert sorted(found, key=str) == sorted([(None, 0), (None, 40), (None, 40), (4, 40), (4, 40)], key=str)
+
+
+def test_a_very_common_phrase_is_no_single_group(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE", 1.0)
+    monkeypatch.setattr(repeats, "COMMON", 50)
+    draw = random.Random(3)
+    middle = " ".join(f"w{i}" for i in range(18))
+    texts = {i: f"{draw.randrange(40)} {draw.randrange(40)} {middle} {draw.randrange(40)} {draw.randrange(40)}" for i in range(600)}
+    docs = spark.createDataFrame([(i, 0, t.encode()) for i, t in texts.items()], "id long, tie long, text binary").repartition(6)
+    sizes = repeats.grouped_passages(docs, 20).groupBy("prefix").count()
+    assert sizes.agg(F.max("count")).first()[0] < repeats.COMMON
+    found = repeats.without_repeats(docs.withColumnRenamed("id", "doc_id")).withColumn("hash", F.sha2("text", 256)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["hash"]) for r in found} == plain.without_repeats(texts, 20)
