@@ -23,7 +23,8 @@ PREFIX = 8
 NO_ID = np.iinfo(np.int64).min
 SAMPLE = 1 / 16
 COMMON = 500
-SUFFIXES = "prefix int, tie long, known int, id long, start int, passages binary"
+#: ``spot`` holds the group in its upper and the start in its lower half; with ``id`` beside it, a row compresses better.
+SUFFIXES = "spot long, id long, tie long, known int, passages binary"
 
 
 def _half(hashes: np.ndarray) -> np.ndarray:
@@ -73,8 +74,8 @@ def _suffixes(batches: Iterable[pa.RecordBatch], length: int, common: np.ndarray
         counts = np.concatenate([np.zeros(len(first), np.int32), n_known.astype(np.int32)])
         groups = np.where(counts > 0, _half(mix((ids[doc] + starts[at]).view(np.uint64))), group[at])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(groups), pa.array(ties[doc]), pa.array(counts), pa.array(ids[doc]),
-             pa.array((starts[at] - edges[doc]).astype(np.int32)), packed], ["prefix", "tie", "known", "id", "start", "passages"])
+            [pa.array((groups.astype(np.int64) << 32) + starts[at] - edges[doc]), pa.array(ids[doc]), pa.array(ties[doc]),
+             pa.array(counts), packed], ["spot", "id", "tie", "known", "passages"])
 
 
 def _runs(doc: np.ndarray, tie: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
@@ -89,7 +90,8 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last, end, seen = None, None, np.empty(0, np.uint64)
     for batch in batches:
-        prefix, tie, known, doc, start = (batch.column(i).to_numpy() for i in range(5))
+        spot, doc, tie, known = (batch.column(i).to_numpy() for i in range(4))
+        prefix, start = spot >> 32, spot & 0xFFFFFFFF
         settled = known > 0
         if settled.any():
             yield _runs(doc[settled], tie[settled], start[settled], (start + known - 1)[settled])
@@ -97,7 +99,7 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prefix, tie, doc, start = (column[~settled] for column in (prefix, tie, doc, start))
         if not batch.num_rows:
             continue
-        packed = batch.column(5)
+        packed = batch.column(4)
         bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1] // 8
         hashes = np.frombuffer(packed.buffers()[2], np.uint64)[bounds[0]:bounds[-1]]
         counts = np.diff(bounds)
@@ -120,13 +122,13 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def grouped_passages(docs: DataFrame, length: int) -> DataFrame:
-    """Passages with the group (``prefix``) in which they meet their equals; a sample tells which prefixes are very common."""
+    """Passages with the group (upper half of ``spot``) in which they meet their equals; a sample tells which prefixes are very common."""
 
     def suffixes(rows: DataFrame, common: np.ndarray) -> DataFrame:
         return rows.mapInArrow(lambda batches: _suffixes(batches, length, common), SUFFIXES)
 
-    sizes = suffixes(docs.sample(SAMPLE, seed=1), np.empty(0, np.int32)).where("known = 0").groupBy("prefix").count()
-    return suffixes(docs, np.array([r["prefix"] for r in sizes.where(F.col("count") >= COMMON).collect()], np.int32))
+    sizes = suffixes(docs.sample(SAMPLE, seed=1), np.empty(0, np.int32)).where("known = 0").groupBy(F.shiftright("spot", 32).alias("group")).count()
+    return suffixes(docs, np.array([r["group"] for r in sizes.where(F.col("count") >= COMMON).collect()], np.int32))
 
 
 def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -134,7 +136,8 @@ def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
 
     Takes the columns id, tie and text; id and tie order the documents, and rows that agree in both have the same text.
     """
-    ordered = grouped_passages(docs, length).repartition("prefix").sortWithinPartitions("prefix", "id", "tie", "start")
+    group = F.shiftright("spot", 32)
+    ordered = grouped_passages(docs, length).repartition(group).sortWithinPartitions(group, "id", "tie", "spot")
     return ordered.mapInArrow(_repeats, "id long, tie long, first int, last int")
 
 

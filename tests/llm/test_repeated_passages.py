@@ -46,7 +46,7 @@ def test_a_very_common_phrase_is_no_single_group(spark, monkeypatch):
     middle = " ".join(f"w{i}" for i in range(18))
     texts = {i: f"{draw.randrange(40)} {draw.randrange(40)} {middle} {draw.randrange(40)} {draw.randrange(40)}" for i in range(600)}
     docs = spark.createDataFrame([(i, 0, t.encode()) for i, t in texts.items()], "id long, tie long, text binary").repartition(6)
-    sizes = repeats.grouped_passages(docs, 20).groupBy("prefix").count()
+    sizes = repeats.grouped_passages(docs, 20).groupBy(F.shiftright("spot", 32)).count()
     assert sizes.agg(F.max("count")).first()[0] < repeats.COMMON
     found = repeats.without_repeats(docs.withColumnRenamed("id", "doc_id")).withColumn("hash", F.sha2("text", 256)).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["hash"]) for r in found} == plain.without_repeats(texts, 20)
