@@ -1,7 +1,8 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 Each mask reads five words and skips the ones between them, so a replaced word
-spoils only the seeds that read it.  Seeds of the benchmark and of the corpus
+spoils only the seeds that read it.  Short items have seeds of two or three words
+in a row, one of which survives every allowed replacement.  Seeds of the benchmark and of the corpus
 are joined; around each hit the two texts are laid side by side and compared.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from effectlab.llm.storage import materialize
 
 MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 1, 2, 5, 7)]
+#: Mask for items of so many words, besides the others.
+SHORT_MASKS = {(0, 1): (5, 5), (0, 1, 2): (6, 11)}
 WORD = r"[\p{L}\p{N}]+"
 OVERLAP = 13
 PERCENT = 80
@@ -24,9 +27,12 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _with_seeds(texts: DataFrame, text: str, words: str) -> DataFrame:
+def _with_seeds(texts: DataFrame, text: str, words: str, short: list[tuple[int, ...]], own: bool = False) -> DataFrame:
     """Replace a text by its word hashes and the seeds at every word: columns ``words``, ``_seed`` and ``_at``.
 
+    ``short`` are the masks for short items to use besides the others; with
+    ``own``, only on texts of their length.
+
     The words are bound once before their places are visited.  The outer form of
     explode keeps Spark from deriving a filter that would compute them again.
     """
@@ -36,10 +42,11 @@ def _with_seeds(texts: DataFrame, text: str, words: str) -> DataFrame:
         places = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
 
         def masked(number: int, mask: tuple[int, ...]) -> Column:
+            fits = n.between(*SHORT_MASKS[mask]) if own and mask in SHORT_MASKS else F.lit(True)
             return F.transform(places, lambda i: F.when(
-                i + mask[-1] < n, F.xxhash64(F.lit(number), *[F.get(found, i + k) for k in mask])))
+                fits & (i + mask[-1] < n), F.xxhash64(F.lit(number), *[F.get(found, i + k) for k in mask])))
 
-        return F.struct(found.alias("words"), F.concat(*[masked(*m) for m in enumerate(MASKS)]).alias("seeds"))
+        return F.struct(found.alias("words"), F.concat(*[masked(*m) for m in enumerate(MASKS + short)]).alias("seeds"))
 
     bound = texts.withColumn("_both", F.transform(F.array(_word_hashes(text)), seeds)[0]).drop(text)
     placed = bound.select("*", F.posexplode_outer("_both.seeds").alias("_place", "_seed"))
@@ -59,9 +66,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     meets all documents, so a broadcast stays small however large the benchmark is.
     """
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("_text"))
-    seeds = materialize(_with_seeds(items, "_text", "item").where("_seed is not null").distinct(), "benchmark")
+    seeds = materialize(_with_seeds(items, "_text", "item", list(SHORT_MASKS), own=True).where("_seed is not null").distinct(), "benchmark")
+    short = list(SHORT_MASKS) if seeds.where(F.size("item") <= max(most for _, most in SHORT_MASKS.values())).head(1) else []
     blocks = seeds.count() // SEEDS_AT_ONCE + 1
-    placed = _with_seeds(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")), "_text", "_doc")
+    placed = _with_seeds(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")), "_text", "_doc", short)
     hits = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("_seed"), F.lit(blocks)) == block).withColumnRenamed("_at", "_item_at")
