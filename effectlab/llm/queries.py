@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm import (
-    decontamination, license_notices, mixing, near_duplicates, pii, quality, repeats, sharding, url_rules,
+    conversation_tree, decontamination, exact_copies, license_notices, mixing, near_duplicates, pii, quality, repeats, sharding,
+    url_rules, whitening,
 )
 from effectlab.llm.storage import materialize
 
@@ -73,3 +74,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices in every document, exact ones and those with typing errors."""
     return license_notices.notice_report(documents(spark, sf_dir))
+
+
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of equal texts and whether it is the one that stays."""
+    return exact_copies.exact_copies(documents(spark, sf_dir))
+
+
+def shared_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, with the characters saved by storing shared openings once."""
+    return conversation_tree.conversation_tree(spark.read.parquet(f"{sf_dir}/conversations.parquet"))
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the four leading components, scaled to unit variance."""
+    return whitening.whitened_embeddings(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), 4)
