@@ -263,40 +263,75 @@ def validate_exposures(exposures: DataFrame, features: list[str] = FEATURES) ->
     return exposures.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def sequential_paths(pairs: DataFrame, step: int = 500, alpha: float = 0.05, tau: float = 0.05) -> DataFrame:
-    """Running effect every ``step`` counted pairs in outcome-time order.
-
-    Naive two-sided p-value and an always-valid (mixture SPRT) confidence
-    sequence per checkpoint.  Pairs are ranked by outcome time, then exposure
-    time, then user id, with the range-bucketed ranking; checkpoints aggregate
-    blocks of ``step`` ranks, and only the small checkpoint table is ordered.
-    When fewer than ``step`` pairs exist, the single checkpoint is their count.
+def judged_checkpoints(blocks: DataFrame, keys: list[str], step: int, alpha: float = 0.05, tau: float = 0.05) -> DataFrame:
+    """Judge the running effect after every full block, per group of ``keys``.
+
+    ``blocks`` holds the sums n_t, n_c, y_t, y_c of blocks ``_blk`` (from 1) of
+    ``step`` rows each; a group with less than one block is judged at its end.
+    Gives a naive two-sided p-value and an always-valid (mixture SPRT)
+    confidence sequence.  Checkpoints with an empty arm are left out.
     """
-    c = counted(pairs)
-    ranked = running_totals(c, [], "outcome_time", descending=False,
-                            tiebreak=[F.col("exposure_time"), F.col("user_id")])
-    t, y = F.col("treatment"), F.col("visit")
-    blocks = ranked.withColumn("_blk", F.ceil(F.col("_pos") / step)).groupBy("_blk").agg(
-        F.count(F.when(t == 1, 1)).alias("n_t"), F.count(F.when(t == 0, 1)).alias("n_c"),
-        F.coalesce(F.sum(F.when(t == 1, y)), F.lit(0)).alias("y_t"),
-        F.coalesce(F.sum(F.when(t == 0, y)), F.lit(0)).alias("y_c"), F.count(F.lit(1)).alias("_rows"))
-    w = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy()
-    cum = blocks.select("_blk", F.sum("_rows").over(total).alias("_N"),
-                        *[F.sum(k).over(w).alias(k) for k in ("n_t", "n_c", "y_t", "y_c", "_rows")])
+    w = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    rows = F.col("n_t") + F.col("n_c")
+    cum = blocks.select(*keys, "_blk", F.sum(rows).over(Window.partitionBy(*keys)).alias("_N"), F.sum(rows).over(w).alias("_rows"),
+                        *[F.sum(k).over(w).alias(k) for k in ("n_t", "n_c", "y_t", "y_c")])
     keep = (F.col("_rows") == F.col("_blk") * step) | ((F.col("_N") < step) & (F.col("_rows") == F.col("_N")))
     pt = F.col("y_t") / F.col("n_t")
     pc = F.col("y_c") / F.col("n_c")
     v = F.greatest(pt * (1 - pt) / F.col("n_t") + pc * (1 - pc) / F.col("n_c"), F.lit(1e-12))
     kept = cum.where(keep & (F.col("n_t") > 0) & (F.col("n_c") > 0)).select(
-        F.col("_rows").cast("long").alias("n"), (pt - pc).alias("ate"), v.alias("variance"))
+        *keys, F.col("_rows").cast("long").alias("n"), (pt - pc).alias("ate"), v.alias("variance"))
     t2 = tau * tau
     var = F.col("variance")
     radius = F.sqrt(2 * var * (var + t2) / t2 * (F.lit(math.log(1 / alpha)) + 0.5 * F.log((var + t2) / var)))
-    return kept.select("n", "ate", "variance", two_sided_normal_p(F.col("ate") / F.sqrt(var)).alias("p_value"),
+    return kept.select(*keys, "n", "ate", "variance", two_sided_normal_p(F.col("ate") / F.sqrt(var)).alias("p_value"),
                        (F.col("ate") - radius).alias("cs_low"), (F.col("ate") + radius).alias("cs_high"))
 
 
+def arm_sums(treatment: Column, visit: Column) -> list[Column]:
+    """Rows and visits of both arms, as aggregates n_t, n_c, y_t, y_c."""
+    return [F.count(F.when(treatment == 1, 1)).alias("n_t"), F.count(F.when(treatment == 0, 1)).alias("n_c"),
+            F.coalesce(F.sum(F.when(treatment == 1, visit)), F.lit(0)).alias("y_t"),
+            F.coalesce(F.sum(F.when(treatment == 0, visit)), F.lit(0)).alias("y_c")]
+
+
+def sequential_paths(pairs: DataFrame, step: int = 500) -> DataFrame:
+    """Running effect every ``step`` counted pairs in outcome-time order, judged by :func:`judged_checkpoints`.
+
+    Pairs are ranked by outcome time, then exposure time, then user id, with the
+    range-bucketed ranking; only the small table of blocks is ordered.
+    """
+    ranked = running_totals(counted(pairs), [], "outcome_time", descending=False,
+                            tiebreak=[F.col("exposure_time"), F.col("user_id")])
+    blocks = ranked.groupBy(F.ceil(F.col("_pos") / step).alias("_blk")).agg(*arm_sums(F.col("treatment"), F.col("visit")))
+    return judged_checkpoints(blocks, [], step)
+
+
+def placebo_alarms(users: DataFrame, runs: int = 200, share: float = 0.85, step: int = 500, seed: int = 42) -> DataFrame:
+    """How many placebo experiments on real users raise a false alarm when every checkpoint is looked at.
+
+    Each run deals the users anew by a hash of user, run and seed, with
+    ``share`` of them treated, and leaves their visits alone, so there is no
+    effect to find.  Users come by ``assigned_at``, then user_id.  All runs are
+    dealt in one pass that leaves a few sums per run and block of ``step`` users.
+    Returns one row for the naive test and one for the always-valid sequence.
+    """
+    ranked = running_totals(users.select("user_id", "visit", F.unix_micros("assigned_at").alias("_at")), [], "_at",
+                            descending=False, tiebreak=F.col("user_id"))
+    dealt = ranked.select("user_id", "visit", F.ceil(F.col("_pos") / step).alias("_blk"),
+                          F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
+    draw = F.shiftrightunsigned(F.xxhash64("user_id", "run", F.lit(seed)), 11) / float(1 << 53)
+    arm = F.when(draw < share, 1).otherwise(0)
+    paths = judged_checkpoints(dealt.groupBy("run", "_blk").agg(*arm_sums(arm, F.col("visit"))), ["run"], step)
+    alarms = paths.groupBy("run").agg(
+        F.max((F.col("p_value") < 0.05).cast("int")).alias("naive"),
+        F.max(((F.col("cs_low") > 0) | (F.col("cs_high") < 0)).cast("int")).alias("always_valid"))
+    found = alarms.agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("naive", "always_valid")))
+    return found.select(F.inline(F.array(*(F.struct(
+        F.lit(m).alias("method"), F.lit(runs).cast("long").alias("n_runs"), F.col(m).alias("n_false_alarms"),
+        (F.col(m) / runs).alias("false_alarm_rate")) for m in ("naive", "always_valid")))))
+
+
 def sequential_summary(paths: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pair count, checkpoints, and the first checkpoint where the naive test and the
     always-valid sequence each exclude no effect."""

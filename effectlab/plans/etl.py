@@ -18,8 +18,6 @@ Steps, in order:
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,8 @@ from effectlab.operators import experiment as ex
 from effectlab.operators.cleaning import quarantine_rows, usable_rows
 from effectlab.operators.split import split_summary, stratified_split
 from effectlab.session import scratch_dir
-from effectlab.sources.tables import FEATURES, read_table
+from effectlab.sources.documents import write_document
+from effectlab.sources.tables import FEATURES, SCHEMAS, read_csv_export, read_table
 
 SEED = 42
 
@@ -63,6 +62,15 @@ def write_parquet_reconciled(df: DataFrame, path: str, partition_by: list[str] |
     return {"rows_in": rows_in, "rows_out": rows_out}
 
 
+def import_csv_export(spark: SparkSession, csv_dir: str, out_path: str, name: str = "trial_users") -> DataFrame:
+    """Publish a table's CSV export as a typed Parquet table and return that table, read back.
+
+    Fails with both counts if the published table doesn't hold the rows read.
+    """
+    write_parquet_reconciled(read_csv_export(spark, csv_dir, name), out_path)
+    return spark.read.schema(SCHEMAS[name]).parquet(out_path)
+
+
 def run_experiment_etl(spark: SparkSession, base_dir: str, out_dir: str, seed: int = SEED,
                        srm_alpha: float = 0.01, smd_limit: float = 0.1, expected_share: float = 0.85) -> dict:
     raw = read_table(spark, base_dir, "trial_users")
@@ -80,8 +88,7 @@ def run_experiment_etl(spark: SparkSession, base_dir: str, out_dir: str, seed: i
     meta = {"seed": seed, "rows": counts, "srm_p_value": srm["p_value"],
             "splits": {r["split"]: {"n_rows": r["n_rows"], "treatment_rate": r["treatment_rate"],
                                     "outcome_rate": r["outcome_rate"]} for r in summary}}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-        .write.mode("errorifexists").text(f"{out_dir}/meta")
+    write_document(spark, meta, f"{out_dir}/meta")
     return meta
 
 

@@ -7,15 +7,16 @@ a batch DataFrame.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.operators import events as ev
+from effectlab.operators import reconciliation
 from effectlab.operators.lags import lag_profile
+from effectlab.operators.watermarks import state_cost
 from effectlab.session import scratch_dir
 from effectlab.sources import streams as st
+from effectlab.sources.documents import write_document
 from effectlab.sources.tables import read_in_arrival_order, read_table
 from effectlab.streaming import ab_stream
 
@@ -68,15 +69,16 @@ def bus_stream_ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_batch_ate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch effect over all same-user exposure x outcome pairs (no time bound)."""
-    return ev.batch_event_ate(*_logs(spark, base_dir))
+    """Batch effect over all same-user exposure x outcome pairs (no time bound), with its metadata document."""
+    found = write_event_meta(spark, base_dir, f"{scratch_dir(spark, 'event_batch_ate')}/meta")
+    return spark.createDataFrame([tuple(found.values())], "n_events long, treated_rate double, control_rate double, batch_ate double")
 
 
 def write_event_meta(spark: SparkSession, base_dir: str, out_path: str) -> dict:
-    """Write the event metadata document (pair count and batch effect) for consistency checks."""
-    row = event_batch_ate(spark, base_dir).collect()[0].asDict()
-    spark.createDataFrame([(json.dumps(row),)], "value string").coalesce(1).write.mode("errorifexists").text(out_path)
-    return row
+    """Write the event metadata document (pair count, rates and batch effect) for consistency checks."""
+    found = ev.batch_event_ate(*_logs(spark, base_dir)).first().asDict()
+    write_document(spark, found, out_path)
+    return found
 
 
 def stream_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,23 +127,48 @@ def watermark_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def watermark_state_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the join and the de-duplication keep in state, per log and candidate watermark.
+
+    The other side of :func:`watermark_recovery`.  An exposure waits an hour
+    longer than the watermark for its outcome; an outcome finds its exposure at once.
+    """
+    reach = {"exposure_log": ev.MAX_LAG_SECONDS, "outcome_log": 0}
+    parts = [state_cost(read_in_arrival_order(spark, base_dir, name), seconds).select(F.lit(name).alias("log"), "*")
+             for name, seconds in reach.items()]
+    return parts[0].union(parts[1])
+
+
+def log_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven checks, user by user, that the logs and the experiment export tell the same; users that hit go to a table."""
+    return reconcile_logs(spark, base_dir, scratch_dir(spark, "log_export_reconciliation"))
+
+
+def reconcile_logs(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write every user's checks to ``checks`` and those that hit to ``hits`` (check, user_id); return the summary."""
+    users = reconciliation.user_checks(read_table(spark, base_dir, "trial_users"), *_logs(spark, base_dir))
+    users.write.parquet(f"{out_dir}/checks")
+    checked = spark.read.parquet(f"{out_dir}/checks")
+    checked.select("user_id", F.inline("checks")).where("hit").select("check", "user_id").write.parquet(f"{out_dir}/hits")
+    return reconciliation.summary(checked)
+
+
 def merged_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both logs merged into one time-ordered log, exposures first at equal times."""
     return ev.merged_log(*_logs(spark, base_dir))
 
 
 def exposure_feature_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each exposure with its validity and the first rule it breaks."""
-    checked = ev.validate_exposures(read_table(spark, base_dir, "exposure_log"))
-    return checked.select("user_id", "event_time", "valid", "reason")
+    """Each exposure with its validity and the first rule it breaks; rows go to the scoring input or to quarantine."""
+    return run_exposure_validation(spark, base_dir, scratch_dir(spark, "exposure_feature_validation"))
 
 
-def run_exposure_validation(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Write accepted exposures to the scoring input and rejected ones to quarantine."""
+def run_exposure_validation(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write accepted exposures to ``scoring_input`` and rejected ones, with their reason, to ``quarantine``."""
     checked = ev.validate_exposures(read_table(spark, base_dir, "exposure_log"))
-    checked.where("valid").drop("valid", "reason").write.mode("errorifexists").parquet(f"{out_dir}/scoring_input")
-    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return {"scoring_input": f"{out_dir}/scoring_input", "quarantine": f"{out_dir}/quarantine"}
+    checked.where("valid").drop("valid", "reason").write.parquet(f"{out_dir}/scoring_input")
+    checked.where(~F.col("valid")).write.parquet(f"{out_dir}/quarantine")
+    return checked.select("user_id", "event_time", "valid", "reason")
 
 
 def _pairs(spark, base_dir):

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from effectlab.operators import experiment as ex
 from effectlab.operators.cleaning import usable_rows, with_complete_features
+from effectlab.operators.events import placebo_alarms
+from effectlab.operators.subgroups import subgroup_effects
+from effectlab.session import scratch_dir
 from effectlab.sources.tables import FEATURES, read_table
 
 OUTCOMES = ["visit", "conversion"]
@@ -133,9 +136,26 @@ def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trial_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows and users breaking each data rule."""
+    """Raw rows and users breaking each data rule; the rows go to a quarantine table."""
+    return write_quality_report(spark, base_dir, scratch_dir(spark, "trial_quality_report"))
+
+
+def write_quality_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write rows that break a rule, with all their ``reasons``, to ``quarantine``; return the counts per rule."""
     from effectlab.operators.profile import quality_flags, quality_report
-    return quality_report(quality_flags(read_table(spark, base_dir, "trial_users"), FEATURES))
+    flagged = quality_flags(read_table(spark, base_dir, "trial_users"), FEATURES)
+    flagged.where(F.size("reasons") > 0).write.parquet(f"{out_dir}/quarantine")
+    return quality_report(flagged)
+
+
+def subgroup_effect_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit effect in each quarter of every feature against all other users, corrected for the number of tests."""
+    return subgroup_effects(usable(spark, base_dir), FEATURES)
+
+
+def peeking_false_alarm_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """False alarms of 200 placebo experiments under the naive p-value and the always-valid sequence."""
+    return placebo_alarms(usable(spark, base_dir).where("assigned_at is not null"))
 
 
 def stratified_subsample(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:

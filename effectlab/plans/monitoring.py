@@ -65,13 +65,14 @@ def exposure_stream_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drift_monitor_windows(spark: SparkSession, base_dir: str, window_size: int = DRIFT_WINDOW) -> DataFrame:
-    """KS test of every window of 1000 exposure events against the experiment population."""
-    return drift.window_drift(_usable(spark, base_dir), exposure_stream_in_order(spark, base_dir), FEATURES,
-                              window_size)
+    """KS test of every window of 1000 exposure events against the experiment population; drifted ones raise alerts."""
+    return run_drift_monitor(spark, base_dir, scratch_dir(spark, "drift_monitor_windows"), window_size)
 
 
-def run_drift_monitor(spark: SparkSession, base_dir: str, out_dir: str, window_size: int = DRIFT_WINDOW) -> str:
-    """Write alert rows (drifted features per window) to the drift sink folder."""
-    alerts = drift_monitor_windows(spark, base_dir, window_size).where("drifted")
-    alerts.write.mode("errorifexists").parquet(f"{out_dir}/drift_alerts")
-    return f"{out_dir}/drift_alerts"
+def run_drift_monitor(spark: SparkSession, base_dir: str, out_dir: str, window_size: int = DRIFT_WINDOW) -> DataFrame:
+    """Write every window's tests to ``tests`` and the drifted features among them to ``alerts``; return the tests."""
+    found = drift.window_drift(_usable(spark, base_dir), exposure_stream_in_order(spark, base_dir), FEATURES, window_size)
+    found.write.parquet(f"{out_dir}/tests")
+    tests = spark.read.parquet(f"{out_dir}/tests")
+    tests.where("drifted").write.parquet(f"{out_dir}/alerts")
+    return tests

@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 from effectlab.operators import curves as cv
 from effectlab.operators import policy as pol
 from effectlab.operators.ranking import exact_quantiles
+from effectlab.session import scratch_dir
+from effectlab.sources.documents import write_document
 from effectlab.sources.tables import STRATEGIES, UPLIFT_STRATEGIES, read_table
 
 TUNABLE = UPLIFT_STRATEGIES
@@ -116,18 +118,35 @@ def operating_point(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def targeting_policy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Budget chosen on validation profit, reported with the test curve's values at that budget."""
-    impact = business_impact(spark, base_dir)
-    return policy_report_from_impact(impact)
+    return write_policy_report(spark, base_dir, scratch_dir(spark, "targeting_policy_report"))
 
 
-def policy_report_from_impact(impact: DataFrame) -> DataFrame:
-    """Per strategy: the validation operating point's fraction, with the test curve's values there."""
+def write_policy_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write every strategy's money curves to ``curves`` and the choices to the document ``policy``; return the choices."""
+    business_impact(spark, base_dir).write.parquet(f"{out_dir}/curves")
+    curves = spark.read.parquet(f"{out_dir}/curves")
+    report = policy_report_from_impact(curves, STRATEGIES)
+    points = {name: {} for name in STRATEGIES}
+    for row in curves.orderBy("strategy", "split", "fraction").collect():
+        points[row["strategy"]].setdefault(row["split"], []).append({c: row[c] for c in pol.IMPACT_COLS})
+    chosen = {r["strategy"]: r.asDict() | {"curves": points[r["strategy"]]} for r in report.collect()}
+    write_document(spark, {"cost_per_impression": pol.COST_PER_IMPRESSION, "value_per_outcome": pol.VALUE_PER_OUTCOME,
+                           "strategies": chosen}, f"{out_dir}/policy")
+    return report
+
+
+def policy_report_from_impact(impact: DataFrame, strategies: list[str]) -> DataFrame:
+    """Per strategy: the validation operating point's fraction, with the test curve's values there.
+
+    Without validation rows the test curve's own best fraction is taken; without
+    test rows the values are null.
+    """
     cols = ["n_targeted", "uplift", "incremental_outcomes", "cost", "revenue", "profit"]
-    points = pol.operating_point(impact, ["strategy", "split"])
-    val = points.where(F.col("split") == "val").select("strategy", F.col("fraction").alias("_val_f"))
-    test = points.where(F.col("split") == "test").select("strategy", F.col("fraction").alias("in_sample_fraction"))
-    chosen = test.join(val, "strategy", "left").withColumn(
-        "selected_fraction", F.coalesce(F.col("_val_f"), F.col("in_sample_fraction")))
+    points = pol.operating_point(impact, ["strategy", "split"]).groupBy("strategy").agg(
+        *(F.max(F.when(F.col("split") == split, F.col("fraction"))).alias(name)
+          for split, name in (("val", "_val_f"), ("test", "in_sample_fraction"))))
+    names = impact.sparkSession.createDataFrame([(s,) for s in strategies], "strategy string")
+    chosen = names.join(points, "strategy", "left").withColumn("selected_fraction", F.coalesce("_val_f", "in_sample_fraction"))
     test_curve = impact.where(F.col("split") == "test").select(
         "strategy", F.col("fraction").alias("selected_fraction"), *cols)
     return chosen.join(test_curve, ["strategy", "selected_fraction"], "left").select(

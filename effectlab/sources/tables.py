@@ -92,3 +92,17 @@ def read_in_arrival_order(spark: SparkSession, base_dir: str, name: str) -> Data
     df = read_table(spark, base_dir, name)
     return df.select("*", F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
+
+
+CSV_FORMAT = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "nullValue": "",
+              "nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+
+
+def read_csv_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table's CSV files with its declared schema.
+
+    Every file starts with a header row whose names must be the declared ones.
+    Times are UTC with microseconds, an empty field is null, and NaN, Infinity
+    and -Infinity are themselves.  A row that doesn't fit the types is an error.
+    """
+    return spark.read.schema(SCHEMAS[name]).options(**CSV_FORMAT, enforceSchema=False, mode="FAILFAST").csv(folder)
