@@ -74,9 +74,13 @@ def interval_pairs(exposures: DataFrame, outcomes: DataFrame, max_lag: int = MAX
         F.col("e_user").alias("user_id"), "exposure_time", "outcome_time", "treatment", "visit", "conversion")
 
 
+def enters_effect() -> Column:
+    """Whether a pair enters the effect: arm 0 or 1 and a known visit."""
+    return F.col("treatment").isin(0, 1) & F.col("visit").isNotNull()
+
+
 def counted(pairs: DataFrame) -> DataFrame:
-    """Pairs that enter the effect: arm 0 or 1 and a known visit."""
-    return pairs.where(F.col("treatment").isin(0, 1) & F.col("visit").isNotNull())
+    return pairs.where(enters_effect())
 
 
 def window_partials(pairs: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -20,6 +20,8 @@ from effectlab.sources.documents import write_document
 from effectlab.sources.tables import read_in_arrival_order, read_table
 from effectlab.streaming import ab_stream
 
+BUS_DEADLINE_SECONDS = 3600
+
 
 def _logs(spark, base_dir):
     return read_table(spark, base_dir, "exposure_log"), read_table(spark, base_dir, "outcome_log")
@@ -54,18 +56,37 @@ def dedup_stream_ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return ab_stream.read_running_ate(spark, _run(spark, e, o, "dedup_stream_ab_test", dedup=True))
 
 
-def _bus_events(spark, base_dir):
-    def side(topic, cols):
-        decoded = st.accepted(st.decode_bus(st.read_bus_stream(spark, base_dir)))
-        return decoded.where(F.col("topic") == topic).select(*cols)
-    return (side("exposures", ["user_id", "event_time", "treatment"]),
-            side("outcomes", ["user_id", "event_time", "visit", "conversion"]))
+def _bus_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exposure and outcome events of accepted bus records."""
+    events = st.accepted(st.decode_bus(records))
+    return (events.where("topic = 'exposures'").select("user_id", "event_time", "treatment"),
+            events.where("topic = 'outcomes'").select("user_id", "event_time", "visit", "conversion"))
 
 
 def bus_stream_ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running effect from raw bus records: decode both topics, skip poison records, join."""
-    e, o = _bus_events(spark, base_dir)
-    return ab_stream.read_running_ate(spark, _run(spark, e, o, "bus_stream_ab_test"))
+    """Running effect from raw bus records: decode both topics, skip poison records, join until all pairs are counted."""
+    expected = ev.counted(ev.interval_pairs(*_bus_events(read_table(spark, base_dir, "bus_messages")))).count()
+    out = scratch_dir(spark, "bus_stream_ab_test")
+    run_bus_test(spark, st.read_bus_stream(spark, base_dir), out, expected, BUS_DEADLINE_SECONDS)
+    return ab_stream.read_running_ate(spark, out)
+
+
+def run_bus_test(spark: SparkSession, records: DataFrame, out_dir: str, expected_pairs: int | None,
+                 deadline_seconds: float, **options) -> dict:
+    """Run the streaming test on bus records until the expected pairs are counted or time is up.
+
+    Writes and returns the document ``report``: completeness, the total effect,
+    and the first checkpoints at which peeking and the always-valid sequence
+    would have declared a winner.
+    """
+    query = ab_stream.start_ab_stream(*_bus_events(records), out_dir, f"{out_dir}/checkpoint", write_pairs=True, **options)
+    report = ab_stream.await_pairs(spark, query, out_dir, expected_pairs, deadline_seconds)
+    if report["pairs"]:
+        pairs = spark.read.parquet(f"{out_dir}/pairs")
+        last = ab_stream.read_running_ate(spark, out_dir).orderBy(F.col("window_start").desc()).first()
+        report |= {"total": last.asDict(), "sequential": ev.sequential_summary(ev.sequential_paths(pairs), pairs).first().asDict()}
+    write_document(spark, report, f"{out_dir}/report")
+    return report
 
 
 def event_batch_ate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def decision_sink_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     q = (feed.writeStream.foreachBatch(lambda batch, batch_id: dec.upsert_batch(batch, batch_id, table))
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(table).select(*dec.DECISION_COLUMNS)
+    return dec.read_decisions(spark, table)
 
 
 def decision_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,9 +14,12 @@ import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from effectlab.operators.events import WATERMARK, interval_pairs, running_ate, window_partials
+from effectlab.operators.events import WATERMARK, enters_effect, interval_pairs, running_ate, window_partials
+
+COUNTED = "counted_pairs"
 
 
 def start_ab_stream(exposures: DataFrame, outcomes: DataFrame, out_dir: str, checkpoint: str, *,
@@ -30,6 +33,7 @@ def start_ab_stream(exposures: DataFrame, outcomes: DataFrame, out_dir: str, che
     where it left off.
     """
     pairs = interval_pairs(exposures, outcomes, watermark=watermark, dedup=dedup)
+    pairs = pairs.observe(COUNTED, F.count(F.when(enters_effect(), 1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -45,20 +49,28 @@ def start_ab_stream(exposures: DataFrame, outcomes: DataFrame, out_dir: str, che
 
 def await_pairs(spark: SparkSession, query: StreamingQuery, out_dir: str, expected_pairs: int | None,
                 deadline_seconds: float) -> dict:
-    """Wait until the expected number of pairs is counted or the deadline passes; report completeness."""
-    start = time.time()
-    counted_pairs = 0
-    while time.time() - start < deadline_seconds and query.isActive:
-        query.awaitTermination(1.0)
-        counted_pairs = read_pair_count(spark, out_dir)
+    """Let the job run until it has counted the expected pairs, ends by itself or reaches the deadline; then stop it.
+
+    Pairs are counted from the query's own progress reports, so waiting reads no
+    data.  The result is taken from the written partials: ``pairs``,
+    ``expected``, ``complete`` and ``seconds``.  A query that failed by itself
+    raises its error; a batch cut short by stopping is done again on a restart.
+    """
+    start, counted_pairs, last = time.monotonic(), read_pair_count(spark, out_dir), ""
+    while query.isActive and time.monotonic() - start < deadline_seconds:
         if expected_pairs is not None and counted_pairs >= expected_pairs:
             break
-    if query.isActive:
-        query.stop()
-    counted_pairs = read_pair_count(spark, out_dir)
-    complete = expected_pairs is None or counted_pairs >= expected_pairs
-    return {"pairs": counted_pairs, "expected": expected_pairs, "complete": complete,
-            "seconds": round(time.time() - start, 3)}
+        query.awaitTermination(0.2)
+        for progress in query.recentProgress:
+            if progress.timestamp > last:
+                last = progress.timestamp
+                counted_pairs += progress.observedMetrics[COUNTED]["n"] if COUNTED in progress.observedMetrics else 0
+    if not query.isActive and query.exception() is not None:
+        raise RuntimeError(f"streaming job failed: {query.exception()}")
+    query.stop()
+    pairs = read_pair_count(spark, out_dir)
+    return {"pairs": pairs, "expected": expected_pairs, "complete": expected_pairs is None or pairs >= expected_pairs,
+            "seconds": round(time.monotonic() - start, 3)}
 
 
 def read_pair_count(spark: SparkSession, out_dir: str) -> int:

@@ -11,13 +11,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from effectlab.learners.models import complete, fit_strategy
 from effectlab.operators import decisions as dec
 from effectlab.operators import drift
 from effectlab.operators import events as ev
 from effectlab.plans import events as plan_events
+from effectlab.plans import learning
 from effectlab.sources import streams as st
-from effectlab.sources.tables import BUS_MESSAGES_SCHEMA, DECISION_FEED_SCHEMA, read_table
+from effectlab.sources.documents import read_document
+from effectlab.sources.tables import BUS_MESSAGES_SCHEMA, DECISION_FEED_SCHEMA, FEATURES, read_table
 from effectlab.streaming import ab_stream
+from effectlab.streaming.drift_monitor import DriftMonitor
 
 
 def fresh(prefix):
@@ -83,16 +87,20 @@ def test_bus_decoding_tolerates_poison(spark):
         ("outcomes", 1, 4, None, '{"user_id": "9", "event_time": 1.0}'),
         ("outcomes", 1, 5, "9", '{"user_id": 9, "event_time": "1.0"}'),
         ("outcomes", 1, 6, "9", '{"user_id": 9, "event_time": 1.0, "visit": 1'),
+        ("outcomes", 1, 7, "9", '{"user_id": 9, "event_time": 1.0}{"user_id": 9, "event_time": 2.0}'),
+        ("outcomes", 1, 8, "9", '{"user_id": 9, "event_time": 1.0},{"user_id": 9, "event_time": 2.0}'),
+        ("exposures", 2, 0, "7", '{"user_id": 7, "event_time": 0.12345678901234568, "f0": "NaN", "f1": NaN, "f2": -Infinity, "x": {"event_time": "1"}} '),
     ]
     df = spark.createDataFrame([(*r, None) for r in records], BUS_MESSAGES_SCHEMA)
     decoded = st.decode_bus(df)
     ok = {r["offset"] + 10 * r["partition"]: r for r in st.accepted(decoded).collect()}
-    assert set(ok) == {0, 1, 10}
+    assert set(ok) == {0, 1, 10, 20}
+    assert ok[20]["event_time"] == 0.12345678901234568 and ok[20]["f0"] is None and np.isnan(ok[20]["f1"]) and ok[20]["f2"] == -np.inf
     assert ok[0]["key"] == "7" and ok[0]["treatment"] == 1 and ok[0]["f0"] == 0.5 and ok[0]["visit"] is None
     assert ok[1]["key"] == "" and ok[1]["treatment"] is None
     reasons = {r["offset"]: r["reason"] for r in st.rejected(decoded).collect()}
     assert reasons == {1: "null_value", 2: "not_json_object", 3: "not_json_object", 4: "bad_user_id",
-                       5: "bad_event_time", 6: "not_json_object"}
+                       5: "bad_event_time", 6: "not_json_object", 7: "not_json_object", 8: "not_json_object"}
 
 
 def test_decision_sink_is_idempotent_and_first_write_wins(spark):
@@ -103,10 +111,10 @@ def test_decision_sink_is_idempotent_and_first_write_wins(spark):
                                 (3, 4.0, 0.0, False, 1, ts + datetime.timedelta(seconds=1))], DECISION_FEED_SCHEMA)
     dec.upsert_batch(b0, 0, table)
     dec.upsert_batch(b1, 1, table)
-    first = sorted(map(tuple, spark.read.parquet(table).select(*dec.DECISION_COLUMNS).collect()))
+    first = sorted(map(tuple, dec.read_decisions(spark, table).collect()))
     dec.upsert_batch(b1, 1, table)
     dec.upsert_batch(b0, 0, table)
-    again = sorted(map(tuple, spark.read.parquet(table).select(*dec.DECISION_COLUMNS).collect()))
+    again = sorted(map(tuple, dec.read_decisions(spark, table).collect()))
     assert first == again
     assert first == [(1, 1.0, 0.02, True, 0), (2, 2.0, None, False, 0), (3, 4.0, 0.0, False, 1)]
 
@@ -151,3 +159,53 @@ def test_watermark_recovery_agrees_with_lateness_report(spark, sf001):
         assert [x["n_late"] for x in rows] == sorted((x["n_late"] for x in rows), reverse=True)
         # rows stay late at the longest watermark exactly when the worst lateness exceeds it
         assert (rows[-1]["n_late"] > 0) == (r["max_lateness_seconds"] > rows[-1]["watermark_seconds"])
+
+
+def test_batches_out_of_order_give_the_batch_answer(spark, sf0001, tmp_path):
+    feed = read_table(spark, sf0001, "decision_feed")
+    for sink_batch, part in enumerate((2, 0, 1)):
+        dec.upsert_batch(feed.where(F.col("batch_id") % 3 == part), sink_batch, f"{tmp_path}/t")
+    assert sorted(map(tuple, dec.read_decisions(spark, f"{tmp_path}/t").collect())) == sorted(map(tuple, dec.first_decisions(feed).collect()))
+
+
+def test_bounded_bus_test_reports_completeness(spark, sf0001, tmp_path):
+    records = st.read_bus_stream(spark, sf0001)
+    expected = ev.counted(ev.interval_pairs(*plan_events._bus_events(read_table(spark, sf0001, "bus_messages")))).count()
+    # The triggers go on forever; only the count, or the deadline, ends these runs.
+    forever = {"available_now": False, "processing_time": "1 second"}
+    done = plan_events.run_bus_test(spark, records, f"{tmp_path}/done", expected, 300, **forever)
+    assert done["complete"] and done["pairs"] == expected > 0 and done["seconds"] < 250
+    assert read_document(spark, f"{tmp_path}/done/report") == done
+    assert done["sequential"]["n_pairs"] == done["total"]["n_treated"] + done["total"]["n_control"] == expected
+    late = plan_events.run_bus_test(spark, records, f"{tmp_path}/late", expected + 1, 12, **forever)
+    assert not late["complete"] and late["pairs"] <= expected
+
+
+def test_drift_alerts_do_not_depend_on_micro_batches(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(730, 2)) + np.outer(np.arange(730) >= 400, [2, 0])
+    stream = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(values)], "at long, f0 double, f1 double")
+    reference = spark.createDataFrame(rng.normal(size=(500, 2)).tolist(), "f0 double, f1 double")
+    found = []
+    for n, cuts in enumerate([(0, 730), (0, 30, 100, 100, 350, 730)]):
+        monitor = DriftMonitor(reference, ["f0", "f1"], 100, f"{tmp_path}/{n}")
+        for batch_id, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            for _ in range(1 + (batch_id == 1)):  # the second batch is replayed
+                monitor.add(stream.where(F.col("at").between(start, end - 1)), batch_id, F.col("at"), [F.lit(0)])
+        tests = spark.read.parquet(f"{tmp_path}/{n}/tests").drop("batch_id")
+        found.append(sorted(map(tuple, tests.collect())))
+        alerts = spark.read.parquet(f"{tmp_path}/{n}/alerts").select("window_index", "feature").collect()
+        assert sorted(map(tuple, alerts)) == [(w, "f0") for w in (4, 5, 6)]
+    assert found[0] == found[1] and len(found[0]) == 14
+
+
+def test_scorer_decides_once_per_user_and_watches_drift(spark, sf0001, tmp_path):
+    reference = read_table(spark, sf0001, "trial_users")
+    model = fit_strategy("random", reference)
+    learning.run_scorer(st.read_bus_stream(spark, sf0001), model, 0.7, reference, str(tmp_path), drift_window=10)
+    events = st.accepted(st.decode_bus(read_table(spark, sf0001, "bus_messages"))).where(F.col("topic") == "exposures")
+    users = {r["user_id"] for r in events.where(complete(None, FEATURES)).collect()}
+    decisions = dec.read_decisions(spark, f"{tmp_path}/decisions").collect()
+    assert len(decisions) == len(users) and {r["user_id"] for r in decisions} == users
+    assert all(r["treat"] == (r["uplift"] >= 0.7) for r in decisions)
+    assert spark.read.parquet(f"{tmp_path}/drift/tests").count() == 12 * (events.where(complete(None, FEATURES)).count() // 10)
