@@ -59,11 +59,11 @@ def _qini(nt: Column, nc: Column, yt: Column, yc: Column) -> Column:
 SUMS = ["n", "n_t", "n_c", "y_t", "y_c"]
 
 
-def qini_points(long: DataFrame, keys: list[str], score: str = "score") -> DataFrame:
+def qini_points(long: DataFrame, keys: list[str], score: str = "score", many_groups: bool = False) -> DataFrame:
     """One row per distinct score (descending): point_index (from 1), cumulative sums, qini,
     and the previous point's n and qini (for areas)."""
     collapsed = long.groupBy(*keys, score).agg(*_cell_sums(long))
-    run = running_totals(collapsed, keys, score, SUMS, descending=True)
+    run = running_totals(collapsed, keys, score, SUMS, descending=True, many_groups=many_groups)
     c = {s: F.col(f"cum_{s}") for s in SUMS}
     prev = {s: F.col(f"cum_{s}") - F.col(s) for s in SUMS}
     return run.select(*keys, F.col("_pos").alias("point_index"), c["n"].alias("cum_n"),
@@ -86,15 +86,18 @@ def _area(points: DataFrame, keys: list[str]) -> DataFrame:
         F.sum((F.col("cum_n") - F.col("prev_n")) * (F.col("qini") + F.col("prev_qini")) / 2.0).alias("auc"))
 
 
-def qini_auc(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Normalized Qini area: (auc - auc_random) / (auc_perfect - auc_random), with n_rows."""
+def qini_auc(long: DataFrame, keys: list[str], many_groups: bool = False) -> DataFrame:
+    """Normalized Qini area: (auc - auc_random) / (auc_perfect - auc_random), with n_rows.
+
+    Set ``many_groups`` where the data decide how many groups there are.
+    """
     check = group_check(long, keys)
-    auc = _area(qini_points(long, keys), keys)
+    auc = _area(qini_points(long, keys, many_groups=many_groups), keys)
     totals = long.groupBy(*keys).agg(*_cell_sums(long))
     rand = totals.select(*keys, (F.col("n") * _qini(F.col("n_t"), F.col("n_c"), F.col("y_t"), F.col("y_c"))
                                  / 2.0).alias("auc_random"))
     perfect_score = F.col("outcome") * F.col("treatment") - F.col("outcome") * (1 - F.col("treatment"))
-    perfect = _area(qini_points(long.withColumn("_perfect", perfect_score.cast("double")), keys, "_perfect"), keys) \
+    perfect = _area(qini_points(long.withColumn("_perfect", perfect_score.cast("double")), keys, "_perfect", many_groups), keys) \
         .withColumnRenamed("auc", "auc_perfect")
     out = check.join(auc, keys).join(rand, keys).join(perfect, keys)
     value = safe_div(F.col("auc") - F.col("auc_random"), F.col("auc_perfect") - F.col("auc_random"))
@@ -110,7 +113,7 @@ def ranked_rows(long: DataFrame, keys: list[str], both_arms: bool = True) -> Dat
                             tiebreak=F.xxhash64("user_id", F.lit(TIE_SEED)), split_ties=True)
     check = group_check(long, keys) if both_arms else long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n")).withColumn("_ok", F.lit(True))
-    return ranked.join(check, keys).select(
+    return ranked.join(F.broadcast(check), keys).select(
         "*", F.col("_pos").alias("rank"), F.when(F.col("_ok"), F.col("_n")).alias("N")).drop("_pos", "_n", "_ok")
 
 

@@ -296,8 +296,6 @@ def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str],
 # resampling weight from one uniform number.
 _POISSON1_CDF = [sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(18)]
 
-MAX_DRIVER_CELLS = 10_000
-
 
 def uniform_from_hash(*cols: Column) -> Column:
     """A deterministic uniform number in [0, 1) from the hash of the given columns."""
@@ -312,65 +310,51 @@ def poisson1_weight(u: Column) -> Column:
     return expr
 
 
+def _resampled_sums(n_boot: int, seed: int):
+    """Pandas function over (outcome, treatment, y, n, cell) rows: each batch's weighted sums per outcome and resample."""
+    import pandas as pd
+
+    def run(batches):
+        for cells in batches:
+            draws = [np.random.default_rng([seed, cell]).poisson(n, n_boot) for cell, n in zip(cells["cell"], cells["n"])]
+            weights = np.array(draws, dtype=float).reshape(len(cells), n_boot)
+            for outcome, at in cells.groupby("outcome").indices.items():
+                w, y, t = weights[at], cells["y"].to_numpy()[at], cells["treatment"].to_numpy()[at]
+                yield pd.DataFrame({"outcome": outcome, "b": np.arange(n_boot), "st": w[t == 1].sum(0), "sc": w[t == 0].sum(0),
+                                    "yt": y[t == 1] @ w[t == 1], "yc": y[t == 0] @ w[t == 0]})
+    return run
+
+
 def bootstrap_ate(df: DataFrame, outcomes: list[str], n_boot: int = 200, seed: int = 42,
-                  alpha: float = 0.05, key: str = "user_id") -> DataFrame:
+                  alpha: float = 0.05) -> DataFrame:
     """Percentile bootstrap interval of the difference of arm means (Poisson bootstrap).
 
     Each row gets an independent Poisson(1) count per resample, which keeps the
-    expected resample size equal to the input and needs one pass.  For outcomes
-    with few distinct values (binary visit or conversion) the rows collapse to
-    (arm, value) cells, and the sum of n independent Poisson(1) weights of a cell
-    is drawn directly as one Poisson(n) number; the data is read once and
-    nothing grows with the row count.  Outcomes with many distinct values use
-    per-row hashed weights aggregated per resample on the executors.
+    expected resample size equal to the input.  Rows are first counted in cells
+    of equal arm and value, where the sum of n such counts is one Poisson(n)
+    number.  Every cell draws by its own seed, so neither the layout nor the number of cells
+    changes the way the interval is found.
     """
-    long = df.select(_T(), F.col(key), F.inline(F.array(*[
+    long = df.select(_T(), F.inline(F.array(*[
         F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y")) for o in outcomes])))
     long = long.where(F.col("y").isNotNull() & _T().isin(0, 1))
-    point = long.groupBy("outcome").agg(
-        (F.avg(F.when(_T() == 1, F.col("y"))) - F.avg(F.when(_T() == 0, F.col("y")))).alias("ate"))
     cells = long.groupBy("outcome", "treatment", "y").agg(F.count(F.lit(1)).alias("n"))
-    small = cells.limit(MAX_DRIVER_CELLS + 1).collect()
-    spark = df.sparkSession
-    if len(small) <= MAX_DRIVER_CELLS:
-        rng = np.random.default_rng(seed)
-        reps = []
-        for o in outcomes:
-            cs = [r for r in small if r["outcome"] == o]
-            if not cs:
-                reps.append((o, None, None, 0))
-                continue
-            n = np.array([r["n"] for r in cs], dtype=float)
-            y = np.array([r["y"] for r in cs], dtype=float)
-            t = np.array([r["treatment"] for r in cs])
-            w = rng.poisson(n, size=(n_boot, len(cs))).astype(float)
-            wt, wc = w[:, t == 1], w[:, t == 0]
-            st, sc = wt.sum(axis=1), wc.sum(axis=1)
-            ok = (st > 0) & (sc > 0)
-            est = (wt @ y[t == 1])[ok] / st[ok] - (wc @ y[t == 0])[ok] / sc[ok]
-            if len(est) == 0:
-                reps.append((o, None, None, 0))
-            else:
-                lo, hi = np.percentile(est, [100 * alpha / 2, 100 * (1 - alpha / 2)])
-                reps.append((o, float(lo), float(hi), int(len(est))))
-        ci = spark.createDataFrame(reps, "outcome string, ci_low double, ci_high double, n_boot int")
-    else:
-        b = F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b")
-        w = poisson1_weight(uniform_from_hash(F.col(key), F.col("b"), F.lit(seed))).cast("double")
-        per = (long.select("*", b).withColumn("w", w)
-               .groupBy("outcome", "b").agg(
-                   F.sum(F.when(_T() == 1, F.col("w"))).alias("st"), F.sum(F.when(_T() == 0, F.col("w"))).alias("sc"),
-                   F.sum(F.when(_T() == 1, F.col("w") * F.col("y"))).alias("yt"),
-                   F.sum(F.when(_T() == 0, F.col("w") * F.col("y"))).alias("yc"))
-               .where((F.col("st") > 0) & (F.col("sc") > 0))
-               .withColumn("est", F.col("yt") / F.col("st") - F.col("yc") / F.col("sc")))
-        ci = per.groupBy("outcome").agg(
-            F.percentile("est", F.lit(alpha / 2)).alias("ci_low"),
-            F.percentile("est", F.lit(1 - alpha / 2)).alias("ci_high"),
-            F.count(F.lit(1)).cast("int").alias("n_boot"))
-    order = F.array_position(F.array(*[F.lit(o) for o in outcomes]), F.col("outcome"))
-    return (point.join(ci, "outcome", "right").orderBy(order)
-            .select("outcome", "ate", "ci_low", "ci_high", "n_boot"))
+    y, n = F.col("y"), F.col("n")
+
+    def mean(arm: int) -> Column:
+        return F.sum(F.when(_T() == arm, y * n)) / F.sum(F.when(_T() == arm, n))
+
+    point = cells.groupBy("outcome").agg((mean(1) - mean(0)).alias("ate"))
+    seeded = cells.withColumn("cell", F.xxhash64("outcome", "treatment", "y").bitwiseAND(F.lit((1 << 63) - 1)))
+    sums = seeded.mapInPandas(_resampled_sums(n_boot, seed), "outcome string, b long, st double, sc double, yt double, yc double")
+    per = sums.groupBy("outcome", "b").agg(*(F.sum(c).alias(c) for c in ("st", "sc", "yt", "yc"))).where("st > 0 and sc > 0")
+    est = F.col("yt") / F.col("st") - F.col("yc") / F.col("sc")
+    ci = per.groupBy("outcome").agg(
+        F.percentile(est, F.lit(alpha / 2)).alias("ci_low"), F.percentile(est, F.lit(1 - alpha / 2)).alias("ci_high"),
+        F.count(F.lit(1)).cast("int").alias("n_boot"))
+    names = df.sparkSession.createDataFrame(list(enumerate(outcomes)), "_o int, outcome string")
+    return names.join(point, "outcome", "left").join(ci, "outcome", "left").orderBy("_o").select(
+        "outcome", "ate", "ci_low", "ci_high", F.coalesce("n_boot", F.lit(0)).alias("n_boot"))
 
 
 def _cell_bootstrap(n_boot: int, seed: int, alpha: float, key: str, outcomes: list[str]):

@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
+
+
+def _small(table: DataFrame, many_groups: bool) -> DataFrame:
+    """A table of one row per group: sent to every task, unless the data decide how many groups there are."""
+    return table if many_groups else F.broadcast(table)
 
 
 def _keys_or_const(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -31,17 +36,22 @@ def _keys_or_const(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[str] | None = None,
                    descending: bool = True, tiebreak: Column | list[Column] | None = None, split_ties: bool = False,
-                   buckets: int = DEFAULT_BUCKETS, accuracy: int = 2000) -> DataFrame:
+                   buckets: int | None = None, accuracy: int = 2000, many_groups: bool = False) -> DataFrame:
     """Add ``_pos`` (1-based position within ``keys``) and ``cum_<s>`` inclusive running sums.
 
     Rows are ordered by ``order_col`` (descending by default) then the
     ``tiebreak`` column(s) ascending.  ``order_col`` must be non-null and not NaN.  With
-    ``split_ties`` a range holding one tied value is split into ``buckets``
-    parts by ``pmod(tiebreak, buckets)``; the order inside a tie is then by
-    (part, tiebreak), which is fine when the tiebreak is itself a hash.
-    Meant for a few large groups (strategies, features), not for millions of keys.
+    ``split_ties`` the tiebreak is a 64-bit hash, and a range holding one tied
+    value is split by ranges of it.  Each group has ``buckets`` ranges, by default
+    as many as the session has shuffle partitions (64 at least); the result
+    doesn't depend on their number.
+
+    Meant for a few large groups such as strategies or features, whose range
+    bounds are broadcast.  Set ``many_groups`` where the data decide their number.
     """
     sums = sums or []
+    buckets = buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    accuracy = max(accuracy, 30 * buckets)
     df, keys = _keys_or_const(df, keys)
     tbs = tiebreak if isinstance(tiebreak, list) else [tiebreak if tiebreak is not None else F.lit(0).cast("long")]
     base = df
@@ -54,10 +64,10 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
     v = F.col(order_col)
     bucket = (F.size(F.filter("_bounds", lambda b: b < v)) * 2
               + F.array_contains("_bounds", v).cast("int"))
-    tagged = base.join(bounds, keys).withColumn("_bucket", bucket)
+    tagged = base.join(_small(bounds, many_groups), keys).withColumn("_bucket", bucket)
     if split_ties:
         tagged = tagged.withColumn(
-            "_sub", F.when(F.col("_bucket") % 2 == 1, F.pmod(F.col("_tb0"), F.lit(buckets))).otherwise(F.lit(0)))
+            "_sub", F.when(F.col("_bucket") % 2 == 1, F.floor((F.col("_tb0") / 2.0 ** 64 + 0.5) * buckets)).otherwise(F.lit(0)))
     else:
         tagged = tagged.withColumn("_sub", F.lit(0).cast("long"))
     tagged = tagged.drop("_bounds")
@@ -84,7 +94,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sums: list[st
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value_col: str, probs: list[float],
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, many_groups: bool = False) -> DataFrame:
     """Linear-interpolated quantiles (as NumPy's default) per group, computed exactly.
 
     Returns (keys..., p, n, q) where q interpolates the sorted values at
@@ -92,7 +102,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value_col: str, probs: list[
     the rows inside a bracket of about 6/accuracy of each group are ranked, so
     no task holds a whole large group; a bracket is at least two ranks wider
     than the sketch's rank error on each side (groups under ~accuracy rows are
-    ranked whole).
+    ranked whole).  Equal values are counted first, so a value that very many
+    rows share is ranked once.
     """
     df, keys = _keys_or_const(df, keys)
     base = df.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -112,17 +123,21 @@ def exact_quantiles(df: DataFrame, keys: list[str], value_col: str, probs: list[
                                 F.floor(pos).cast("long").alias("_klo"), F.ceil(pos).cast("long").alias("_khi"),
                                 (pos - F.floor(pos)).alias("_frac")))
     brackets = stats.select(*keys, "_n", F.inline(F.array(*structs)))
-    joined = base.join(brackets, keys)
+    joined = base.join(_small(brackets, many_groups), keys)
     gk = keys + ["p"]
     below = joined.groupBy(*gk).agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
                                     F.count(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), 1))
                                     .alias("_inside"))
-    inside = joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    ranked = inside.join(below, gk).withColumn(
-        "_r", F.col("_below") + F.row_number().over(Window.partitionBy(*gk).orderBy("_v")) - 1)
-    picked = ranked.where((F.col("_r") == F.col("_klo")) | (F.col("_r") == F.col("_khi"))).groupBy(*gk).agg(
-        F.max(F.when(F.col("_r") == F.col("_klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_r") == F.col("_khi"), F.col("_v"))).alias("_vhi"),
+    inside = joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy(*gk, "_v").agg(
+        F.count(F.lit(1)).alias("_c"), *(F.first(c).alias(c) for c in ("_klo", "_khi", "_frac", "_n")))
+    upto = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.join(below, gk).withColumn("_end", F.col("_below") + F.sum("_c").over(upto))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) < F.col("_end")) & (F.col(rank) >= F.col("_end") - F.col("_c"))
+
+    picked = ranked.where(holds("_klo") | holds("_khi")).groupBy(*gk).agg(
+        F.max(F.when(holds("_klo"), F.col("_v"))).alias("_vlo"), F.max(F.when(holds("_khi"), F.col("_v"))).alias("_vhi"),
         F.first("_frac").alias("_frac"), F.first("_n").alias("n"))
     check = brackets.join(below, gk, "left").select(
         *gk, F.when((F.coalesce(F.col("_below"), F.lit(0)) > F.col("_klo"))

@@ -238,7 +238,7 @@ def qini_by_partner(spark: SparkSession, base_dir: str, split: str = "test") ->
         (F.min("outcome") < F.max("outcome")).alias("_varies"))
     rankable = (F.col("_nt") > 0) & (F.col("_nc") > 0) & F.col("_varies")
     ok_groups = groups.where(rankable).select(*keys)
-    auc = cv.qini_auc(long.join(ok_groups, keys, "left_semi"), keys).select(*keys, "qini_auc")
+    auc = cv.qini_auc(long.join(ok_groups, keys, "left_semi"), keys, many_groups=True).select(*keys, "qini_auc")
     per = groups.join(auc, keys, "left").select(*keys, "n_rows", "qini_auc")
     w = Window.partitionBy("partner_id").orderBy(F.col("qini_auc").desc_nulls_last(), F.col("strategy"))
     per = per.withColumn("rank", F.when(F.col("qini_auc").isNotNull(), F.row_number().over(w).cast("int")))

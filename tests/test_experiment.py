@@ -169,3 +169,17 @@ def test_verdict_headline(spark):
     r = ex.verdict(eff).collect()[0]
     assert r["worked"] is True
     assert r["headline"] == "The campaign worked: visit rate +10.00pp (95% CI 8.00 to 12.00pp), relative lift 100.0%"
+
+
+def test_bootstrap_takes_one_path_for_few_and_many_values(spark):
+    rng = np.random.default_rng(1)
+    rows = [(int(t), float(y), float(y > 0.3)) for t, y in zip(rng.random(12_000) < 0.5, rng.normal(size=12_000))]
+    df = spark.createDataFrame(rows, "treatment int, amount double, flag double")
+    found = [ex.bootstrap_ate(d, ["amount", "flag"], 100).collect() for d in (df.repartition(2), df.repartition(7, "flag"))]
+    for a, b in zip(*found):
+        assert tuple(a) == pytest.approx(tuple(b))
+        y = np.array([r[1 + (a["outcome"] == "flag")] for r in rows])
+        t = np.array([r[0] for r in rows]) == 1
+        se = math.sqrt(y[t].var() / t.sum() + y[~t].var() / (~t).sum())
+        assert a["n_boot"] == 100 and a["ate"] == pytest.approx(y[t].mean() - y[~t].mean())
+        assert a["ci_high"] - a["ci_low"] == pytest.approx(3.92 * se, rel=0.35)

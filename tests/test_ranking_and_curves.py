@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -181,3 +183,31 @@ def test_segments_cover_all_rows(spark):
     m, eps = np.median(pdf.oracle), 0.5 * pdf.oracle.std(ddof=0)
     assert seg["persuadables"]["n"] == (pdf.oracle > m + eps).sum()
     assert seg["sleeping_dogs"]["n"] == (pdf.oracle < m - eps).sum()
+
+
+def test_rows_are_not_shuffled_by_strategy(spark):
+    """Only bounds per strategy are joined to the rows, and those are broadcast even where Spark wouldn't by itself."""
+    rows = spark.range(1000).select((F.col("id") % 3).cast("string").alias("strategy"), F.rand(1).alias("score"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for found in (running_totals(rows, ["strategy"], "score"), exact_quantiles(rows, ["strategy"], "score", [0.5])):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin [strategy" in plan
+            assert not re.search(r"SortMergeJoin \[strategy#\d+\]", plan)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_number_of_ranges_changes_no_position(spark):
+    rows = spark.range(900).select("id", (F.col("id") % 4).cast("double").alias("score"))
+    found = [sorted(map(tuple, running_totals(rows, [], "score", tiebreak=F.xxhash64("id"), split_ties=True, buckets=n)
+                        .select("id", "_pos").collect())) for n in (3, 64)]
+    assert found[0] == found[1]
+
+
+def test_quantiles_of_heavily_tied_values(spark):
+    values = [0.0] * 700 + [1.0] * 200 + [2.5, 3.5] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.25, 0.7, 0.7001, 0.9, 0.95, 1.0]
+    got = {r["p"]: r["q"] for r in exact_quantiles(df, [], "x", probs).collect()}
+    assert got == {p: pytest.approx(np.quantile(values, p)) for p in probs}
