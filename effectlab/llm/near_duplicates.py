@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.llm.components import connected_components
@@ -25,7 +25,6 @@ VALUE_BITS = 64 - REGISTER_BITS
 MANTISSA_BITS = 10
 CHANCE_MATCH = 2.0 ** -MANTISSA_BITS / 1.5
 DEVIATIONS = 6
-SKETCH_BITS = 2
 TURN_SALT = 40503
 TURN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,12 +76,6 @@ def _registers(shingles: np.ndarray) -> np.ndarray:
     return registers.view(np.int64)
 
 
-def _sketch(registers: np.ndarray) -> np.ndarray:
-    """The two lowest bits of every register: 256 low bits, then 256 high ones."""
-    values = registers.view(np.uint16)
-    return np.packbits([values >> bit & 1 for bit in range(SKETCH_BITS)]).view(np.int64)
-
-
 def _sign(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in chunks(whole, 1)):
         sizes, sums, squares, registers = [], [], [], []
@@ -91,17 +84,15 @@ def _sign(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             sums.append(shingles.sum(dtype=np.uint64).astype(np.int64))
             squares.append((shingles * (shingles | np.uint64(1))).sum(dtype=np.uint64).astype(np.int64))
             registers.append(_registers(shingles) if len(shingles) else None)
-        words = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(squares, pa.int64()),
-             pa.array(registers, words), pa.array([None if r is None else _sketch(r) for r in registers], words)],
-            ["doc_id", "n_shingles", "sum", "square", "registers", "sketch"])
+             pa.array(registers, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "square", "registers"])
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Number of shingles, a fingerprint of their set, the registers and their short sketch for every document."""
+    """Number of shingles, a fingerprint of their set and the registers for every document."""
     return docs.mapInArrow(lambda batches: _sign(batches, size),
-                           "doc_id long, n_shingles long, sum long, square long, registers array<long>, sketch array<long>")
+                           "doc_id long, n_shingles long, sum long, square long, registers array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -122,19 +113,12 @@ def _equal_registers(a: Column, b: Column) -> Column:
         (F.when(x.bitwiseAND(lane) == 0, 1).otherwise(0) for lane in lanes), F.lit(0)))
 
 
-def _least_share(percent: int, chance: float) -> float:
+def _least_share(percent: int) -> float:
     """Share of registers that agree, six standard deviations below what documents just similar enough would show."""
-    share = percent / 100 + (1 - percent / 100) * chance
+    share = percent / 100 + (1 - percent / 100) * CHANCE_MATCH
     return share - DEVIATIONS * (share * (1 - share) / REGISTERS) ** 0.5
 
 
-def _alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sketches leave it open that the documents are similar enough."""
-    half = REGISTERS // 64
-    differ = sum((F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + half].bitwiseXOR(b[i + half]))) for i in range(half)), F.lit(0))
-    return differ <= int(REGISTERS * (1 - _least_share(percent, 2.0 ** -SKETCH_BITS)))
-
-
 def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough.
 
@@ -147,7 +131,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
                                        F.col("registers").alias(f"registers_{end}")), end)
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     share = _equal_registers(F.col("registers_a"), F.col("registers_b")) / F.lit(REGISTERS)
-    near = near.where((100 * small >= percent * large) & (share >= _least_share(percent, CHANCE_MATCH))).select("a", "b")
+    near = near.where((100 * small >= percent * large) & (share >= _least_share(percent))).select("a", "b")
     full = near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a")), "a")
     full = full.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b")), "b")
     shared = F.size(F.array_intersect("_a", "_b"))
@@ -166,8 +150,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
     Equal sets are one class, and only the smallest document of a class is
     compared further.  In each band every document is compared with the smallest
-    one.  What is left apart after that is compared across the parts, so no pairs
-    are formed among documents already known to belong together.
+    one.  Documents that share a cell and are still apart are matched by their
+    rarest shingles, so no pairs are formed among documents already known to
+    belong together, nor among those too far apart.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     signed = materialize(signatures(rows, size), "signatures")
@@ -175,10 +160,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     classes = signed.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("_first"))
     classes = materialize(classes, "classes")
     firsts = signed.join(classes.select(F.col("_first").alias("doc_id")), "doc_id", "left_semi")
-    firsts = materialize(firsts.select("doc_id", "n_shingles", "registers", "sketch"), "firsts")
+    firsts = materialize(firsts.select("doc_id", "n_shingles", "registers"), "firsts")
 
     bands = F.transform("registers", lambda word, i: F.xxhash64(word, F.get("registers", (i + 1) % (REGISTERS // 4))))
-    cells = firsts.select("doc_id", "n_shingles", F.posexplode(bands).alias("_band", "_key"))
+    cells = firsts.select("doc_id", F.posexplode(bands).alias("_band", "_key"))
     crowded = cells.groupBy("_band", "_key").agg(F.min("doc_id").alias("_head"), F.count("*").alias("_n")).where("_n > 1")
     members = materialize(cells.join(crowded.drop("_n"), ["_band", "_key"]), "members")
     sets = materialize(shingle_sets(rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), size), "sets")
@@ -186,7 +171,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     tried = materialize(members.where("doc_id != _head").select(F.col("_head").alias("a"), F.col("doc_id").alias("b")).distinct(), "tried")
     links = materialize(_confirmed(tried, firsts, sets, percent), "confirmed")
     parts = connected_components(links, "a", "b")
-    apart = _across_parts(members, parts, firsts, percent).join(tried, ["a", "b"], "left_anti")
+    apart = _across_parts(members, parts, sets, percent).join(tried, ["a", "b"], "left_anti")
     more = materialize(_confirmed(apart, firsts, sets, percent), "confirmed")
     if not more.isEmpty():
         parts = connected_components(links.union(more), "a", "b")
@@ -198,32 +183,41 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _across_parts(members: DataFrame, parts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a band but lie in different parts.
+def _across_parts(members: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents that share a cell, lie in different parts and may still be similar enough.
 
-    In each cell, only the documents outside its largest part are matched with
-    the others, and only pairs whose sizes and sketches allow a link leave the join.
+    The shingles of these documents are put in one order, rare ones first.  Two
+    similar documents then meet early: after the first shingle they share, both
+    must have enough left for the overlap they need.  Copies of one text that were edited
+    each in its own way begin with shingles of their own, so no pairs are formed
+    among them.
     """
     cell = ["_band", "_key"]
     placed = members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        *cell, "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("_part"))
-    sizes = placed.groupBy(*cell, "_part").count()
-    split = sizes.groupBy(cell).agg(F.max(F.struct("count", "_part")).alias("_largest"), F.count("*").alias("_parts"))
-    split = split.where("_parts > 1").select(*cell, F.col("_largest._part").alias("_main"))
-    placed = placed.join(split, cell).join(signed.select("doc_id", "sketch"), "doc_id")
-    placed = materialize(placed, "parts")
-    outside = placed.where("_part != _main").select(
-        *cell, F.col("doc_id").alias("_x"), F.col("_part").alias("_x_part"), F.col("n_shingles").alias("_x_size"),
-        F.col("sketch").alias("_x_sketch"))
-    met = placed.join(outside, cell).where(
-        (F.col("_part") != F.col("_x_part"))
-        & (100 * F.least("n_shingles", "_x_size") >= percent * F.greatest("n_shingles", "_x_size"))
-        & _alike(F.col("sketch"), F.col("_x_sketch"), percent)
-        & ((F.col("_part") == F.col("_main")) | (F.col("doc_id") < F.col("_x"))))
-    return met.select(F.least("doc_id", "_x").alias("a"), F.greatest("doc_id", "_x").alias("b")).distinct()
+        *cell, "doc_id", F.coalesce("component", "doc_id").alias("_part"))
+    split = placed.groupBy(cell).agg(F.min("_part").alias("_least"), F.max("_part").alias("_most")).where("_least != _most")
+    apart = materialize(placed.join(split.select(cell), cell, "left_semi").select("doc_id", "_part").distinct(), "apart")
+
+    shingles = sets.join(apart, "doc_id").select("doc_id", "_part", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    counts = shingles.groupBy("s").agg(F.count("*").alias("_docs"))
+    rare_first = Window.partitionBy("doc_id").orderBy("_docs", "s")
+    # Of n shingles, at least this many are shared with any document similar enough.
+    needed = F.ceil(F.col("n") * percent / 100)
+    early = shingles.join(counts, "s").withColumn("_before", F.row_number().over(rare_first) - 1).where(
+        (F.col("_before") <= F.col("n") - needed) & (F.col("_docs") > 1))
+    early = materialize(early.select("s", "doc_id", "_part", "n", (F.col("n") - F.col("_before")).alias("_left")), "early")
+    other = early.select("s", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "_part", "n", "_left")))
+    met = early.join(other, "s").where(
+        (F.col("doc_id") < F.col("doc_id_b")) & (F.col("_part") != F.col("_part_b"))
+        & ((100 + percent) * F.least("_left", "_left_b") >= percent * (F.col("n") + F.col("n_b"))))
+    return met.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.
+
+    The kept ids grow with the corpus, so they are never broadcast; texts move
+    once and needn't be sorted.
+    """
     kept = materialize(near_duplicates(docs, key=key, text=text).where("kept").select(F.col("doc_id").alias("_kept")).distinct(), "kept")
-    return docs.join(kept, docs[key].eqNullSafe(kept["_kept"]), "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), docs[key].eqNullSafe(kept["_kept"]), "left_semi")
