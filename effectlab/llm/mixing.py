@@ -140,8 +140,10 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
     """Every document as often as the mix takes it, with its columns as they were.
 
     Rows that repeat an id are each taken as often as the one that is taken most.
+    The table of copies grows with the corpus, so it is never broadcast; texts
+    move once and needn't be sorted.
     """
     taken = mix_sources(docs, key, source, text).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
     taken = materialize(taken.where("_copies > 0"), "copies")
-    joined = docs.join(taken, docs[key].eqNullSafe(taken["_id"]))
+    joined = docs.join(taken.hint("shuffle_hash"), docs[key].eqNullSafe(taken["_id"]))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*[docs[c] for c in docs.columns])

@@ -111,7 +111,8 @@ def judge(metrics: DataFrame, hosts: DataFrame, host: str = "source") -> DataFra
 def without_poor_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """The documents that the rules and their host's record let pass, with their columns as they were.
 
-    Only the rejected ones travel: a row goes if a row of its id and text was rejected.
+    A row goes if a row of its id and text was rejected.  The rejected ones grow with the corpus, so they are never
+    broadcast; texts move once and needn't be sorted.
     """
     narrow = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"), F.col(host).alias("_from"))
     metrics = document_metrics(narrow, "_text").select(
@@ -119,4 +120,4 @@ def without_poor_documents(docs: DataFrame, key: str = "doc_id", text: str = "te
     metrics = materialize(metrics, "quality")
     poor = judge(metrics, host_verdicts(metrics, "_from"), "_from").where("not kept").select("_id", "_hash").distinct()
     poor = materialize(poor, "poor")
-    return docs.join(poor, docs[key].eqNullSafe(poor["_id"]) & (F.xxhash64(docs[text]) == poor["_hash"]), "left_anti")
+    return docs.join(poor.hint("shuffle_hash"), docs[key].eqNullSafe(poor["_id"]) & (F.xxhash64(docs[text]) == poor["_hash"]), "left_anti")
