@@ -32,8 +32,8 @@ def test_budget_without_a_control_arm_has_no_uplift(spark):
 
 def test_bus_rejects_quoted_times_and_trailing_text(spark):
     values = ['{"user_id": 1, "event_time": 5.0}', '{"user_id": 1, "event_time": "NaN"}', '{"user_id": 1, "event_time": 5.0} junk', None]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
-    got = [r[0] for r in df.orderBy("i").select(streams.bus_reason(df["value"])).collect()]
+    df = spark.createDataFrame([("outcomes", 0, i, None, v, None) for i, v in enumerate(values)], streams.BUS_MESSAGES_SCHEMA)
+    got = [r["reason"] for r in streams.decode_bus(df).orderBy("offset").collect()]
     assert got == [None, "bad_event_time", "not_json_object", "null_value"]
 
 
