@@ -11,6 +11,7 @@ aggregation before the shuffle keeps a dominant partner or day cheap.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -227,50 +228,72 @@ def verdict(effects: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- CUPED
 
-def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str],
-                  by: list[str] | None = None) -> DataFrame:
-    """Variance-reduced effects: outcome minus its centred linear prediction from covariates.
+@dataclass(frozen=True)
+class LinearFit:
+    """Least-squares fit of one outcome: its mean, and each covariate's mean and coefficient."""
+
+    intercept: float
+    means: dict[str, float]
+    coefficients: dict[str, float]
+
+    def deviation(self) -> Column:
+        """What the covariates add to the mean outcome; a covariate without a finite value counts as average."""
+        total = F.lit(0.0)
+        for c, theta in self.coefficients.items():
+            total = total + F.lit(theta) * F.coalesce(finite(F.col(c)) - F.lit(self.means[c]), F.lit(0.0))
+        return total
 
-    theta comes from least squares of the outcome on the covariates plus an
-    intercept over both arms.  It is solved from the covariance matrix, which
-    Spark aggregates in one pass with numerically stable co-moment updates.
-    The small matrix is solved on the driver; the adjustment is a column
-    expression in a second pass.  Rows must already have finite covariates.
-    With ``by``, theta stays the pooled one (a fixed coefficient keeps each
-    group's adjusted effect unbiased) and the second pass is grouped.
+
+def linear_fits(df: DataFrame, outcomes: list[str], covariates: list[str], by: list[str] | None = None) -> dict[tuple, dict[str, LinearFit]]:
+    """Fit every outcome on the covariates and an intercept, per group of ``by``: {group: {outcome: fit}}.
+
+    The fit is solved from the covariance matrix, which Spark aggregates in one
+    pass with numerically stable co-moment updates; only that small matrix
+    reaches the driver.  Rows must have finite covariates.  Groups must be few.
     """
     by = by or []
-    masked = df.select(*[c for o in outcomes for c in (
+    masked = df.select(*by, *[c for o in outcomes for c in (
         [F.when(F.col(o).isNotNull(), F.col(x)).alias(f"{o}__x__{x}") for x in covariates]
         + [F.col(o).cast("double").alias(f"{o}__y")])])
     aggs = []
     for o in outcomes:
         xs = {c: F.col(f"{o}__x__{c}") for c in covariates}
         y = F.col(f"{o}__y")
-        aggs += [F.count(y).alias(f"{o}__n")]
+        aggs += [F.count(y).alias(f"{o}__n"), F.avg(y).alias(f"{o}__mean")]
         aggs += [F.avg(xs[c]).alias(f"{o}__mean__{c}") for c in covariates]
         for i, a in enumerate(covariates):
             for b in covariates[i:]:
                 aggs.append(F.covar_samp(xs[a], xs[b]).alias(f"{o}__cov__{a}__{b}"))
             aggs.append(F.covar_samp(xs[a], y).alias(f"{o}__cxy__{a}"))
-    moments = masked.agg(*aggs).collect()[0].asDict()
 
-    adjusted_cols, k = [], len(covariates)
-    for o in outcomes:
-        cov = np.zeros((k, k))
-        cxy = np.zeros(k)
+    def solved(moments: dict, o: str) -> LinearFit:
+        k = len(covariates)
+        cov, cxy = np.zeros((k, k)), np.zeros(k)
         for i, a in enumerate(covariates):
             cxy[i] = moments[f"{o}__cxy__{a}"] or 0.0
             for j in range(i, k):
-                v = moments[f"{o}__cov__{a}__{covariates[j]}"] or 0.0
-                cov[i, j] = cov[j, i] = v
+                cov[i, j] = cov[j, i] = moments[f"{o}__cov__{a}__{covariates[j]}"] or 0.0
         theta = np.linalg.lstsq(cov, cxy, rcond=None)[0] if moments[f"{o}__n"] > 1 else np.zeros(k)
-        pred = F.lit(0.0)
-        for c, th in zip(covariates, theta):
-            mean = moments[f"{o}__mean__{c}"] or 0.0
-            pred = pred + F.lit(float(th)) * (F.col(c) - F.lit(float(mean)))
-        adjusted_cols.append((F.col(o).cast("double") - pred).alias(f"{o}__adj"))
+        return LinearFit(moments[f"{o}__mean"] or 0.0, {c: float(moments[f"{o}__mean__{c}"] or 0.0) for c in covariates},
+                         {c: float(t) for c, t in zip(covariates, theta)})
 
+    rows = [r.asDict() for r in masked.groupBy(*by).agg(*aggs).collect()]
+    return {tuple(r[c] for c in by): {o: solved(r, o) for o in outcomes} for r in rows}
+
+
+def cuped_effects(df: DataFrame, outcomes: list[str], covariates: list[str],
+                  by: list[str] | None = None, fits: dict[str, LinearFit] | None = None) -> DataFrame:
+    """Variance-reduced effects: outcome minus its centred linear prediction from covariates.
+
+    The prediction is fitted over both arms (:func:`linear_fits`), unless
+    ``fits`` brings it; the adjustment is a column expression in a second pass.
+    Rows must already have finite covariates.  With ``by``, the fit stays the
+    pooled one (a fixed coefficient keeps each group's adjusted effect unbiased)
+    and the second pass is grouped.
+    """
+    by = by or []
+    fits = fits or linear_fits(df, outcomes, covariates)[()]
+    adjusted_cols = [(F.col(o).cast("double") - fits[o].deviation()).alias(f"{o}__adj") for o in outcomes]
     adj = df.select(*by, "treatment", *outcomes, *adjusted_cols)
     aggs2 = []
     for o in outcomes:

@@ -13,7 +13,8 @@ from effectlab.operators import experiment as ex
 from effectlab.operators.cleaning import usable_rows, with_complete_features
 from effectlab.operators.events import placebo_alarms
 from effectlab.operators.subgroups import subgroup_effects
-from effectlab.session import scratch_dir
+from effectlab.session import materialize, scratch_dir
+from effectlab.sources.documents import write_document
 from effectlab.sources.tables import FEATURES, read_table
 
 OUTCOMES = ["visit", "conversion"]
@@ -93,6 +94,39 @@ def ab_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.verdict(ex.arm_effects(usable(spark, base_dir), OUTCOMES))
 
 
+def ab_test_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole A/B analysis per outcome: effect, both intervals, adjusted effect, power and effect on the exposed."""
+    return write_ab_analysis(spark, base_dir, scratch_dir(spark, "ab_test_analysis"))
+
+
+def write_ab_analysis(spark: SparkSession, base_dir: str, out_dir: str, n_boot: int = 200, seed: int = 42) -> DataFrame:
+    """Write the analysis to ``analysis`` and, with the adjustment's coefficients, to the document ``report``; return it.
+
+    Usable rows are settled once and shared by all parts.  The job fails if
+    exposure does not differ between the arms.
+    """
+    rows = materialize(usable(spark, base_dir).select("user_id", "treatment", "exposure", *OUTCOMES, *FEATURES), "usable")
+    complete = with_complete_features(rows)
+    fits = ex.linear_fits(complete, OUTCOMES, FEATURES)[()]
+    effects = ex.arm_effects(rows, OUTCOMES)
+    parts = [
+        ex.bootstrap_ate(rows, OUTCOMES, n_boot=n_boot, seed=seed).select(
+            "outcome", F.col("ci_low").alias("boot_ci_low"), F.col("ci_high").alias("boot_ci_high")),
+        ex.cuped_effects(complete, OUTCOMES, FEATURES, fits=fits).select(
+            "outcome", "variance_reduction_pct", *[F.col(c).alias(f"adjusted_{c}") for c in ("ate", "ci_low", "ci_high")]),
+        ex.power_report(effects).select("outcome", "mde_abs", "n_required_per_group"),
+        ex.cace(rows, ["visit"]).select("outcome", "cace"),
+    ]
+    report = effects.select("outcome", "n_treated", "n_control", "ate", "relative_lift", "ci_low", "ci_high")
+    for part in parts:
+        report = report.join(part, "outcome", "left")
+    report.coalesce(1).write.parquet(f"{out_dir}/analysis")
+    report = spark.read.parquet(f"{out_dir}/analysis")
+    write_document(spark, {r["outcome"]: {**r.asDict(), "adjustment_coefficients": fits[r["outcome"]].coefficients}
+                           for r in report.collect()}, f"{out_dir}/report")
+    return report
+
+
 def outcome_rates_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.outcome_rates_by_arm(usable(spark, base_dir))
 

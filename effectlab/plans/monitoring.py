@@ -9,6 +9,7 @@ from effectlab.operators import decisions as dec
 from effectlab.operators import drift
 from effectlab.operators.cleaning import usable_rows
 from effectlab.operators.events import with_global_position
+from effectlab.plans.experiment import DESIGN_TREATED_SHARE
 from effectlab.session import scratch_dir
 from effectlab.sources import streams as st
 from effectlab.sources.tables import FEATURES, read_in_arrival_order, read_table
@@ -54,6 +55,19 @@ def partner_decision_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return dec.partner_share(decisions, _usable(spark, base_dir))
 
 
+def scoring_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does the scorer keep up? Users, waiting time from accepted exposure to written decision, and backlog per hour."""
+    records = st.decode_bus(read_table(spark, base_dir, "bus_messages").where("topic = 'exposures'"))
+    return dec.scoring_load(records.where("reason is null").select("user_id", "ingested_at"), read_table(spark, base_dir, "decision_feed"))
+
+
+def targeting_policy_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit rate under the scorer's decisions against treating everyone, nobody or a random share."""
+    decisions = dec.first_decisions(read_table(spark, base_dir, "decision_feed")).select("user_id", "treat")
+    users = _usable(spark, base_dir).select("user_id", "treatment", "visit", *FEATURES)
+    return dec.policy_values(decisions.join(users, "user_id"), FEATURES, DESIGN_TREATED_SHARE)
+
+
 def feature_drift_ks(spark: SparkSession, base_dir: str) -> DataFrame:
     """KS drift test of every feature: exposure events against the experiment population."""
     return drift.feature_drift(_usable(spark, base_dir), read_table(spark, base_dir, "exposure_log"), FEATURES)
