@@ -18,6 +18,28 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT_CHARS = 40
 THRESHOLD = 0.5
 
+#: Characters of an international bank account number, by country.
+IBAN_LENGTHS = """
+AD 24  AE 23  AL 28  AT 20  AZ 28  BA 20  BE 16  BG 22  BH 22  BR 29  BY 28  CH 21  CR 22  CY 28  CZ 24  DE 22
+DK 18  DO 28  EE 20  EG 29  ES 24  FI 18  FO 18  FR 27  GB 22  GE 22  GI 23  GL 18  GR 27  GT 28  HR 21  HU 28
+IE 22  IL 23  IQ 23  IS 26  IT 27  JO 30  KW 30  KZ 20  LB 28  LC 32  LI 21  LT 20  LU 20  LV 21  LY 25  MC 27
+MD 24  ME 22  MK 19  MR 27  MT 31  MU 30  NL 18  NO 15  PK 24  PL 28  PS 29  PT 25  QA 29  RO 24  RS 22  SA 24
+SC 31  SE 24  SI 19  SK 24  SM 27  ST 25  SV 28  TL 23  TN 24  TR 26  UA 29  VA 22  VG 24  XK 20
+""".split()
+
+
+def _iban_pattern() -> str:
+    """Account numbers of each country's length, in one piece or in groups of four."""
+    countries = {}
+    for country, length in zip(IBAN_LENGTHS[::2], IBAN_LENGTHS[1::2]):
+        countries.setdefault(int(length), []).append(country)
+    numbers = []
+    for length, names in countries.items():
+        groups, rest = divmod(length - 4, 4)
+        tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        numbers.append(f"(?:{'|'.join(names)})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}")
+    return f"(?<![A-Za-z0-9])(?:{'|'.join(numbers)})(?![A-Za-z0-9])"
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -37,8 +59,7 @@ KINDS = [
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){11,18}+(?![ -]?[0-9])", 0.7,
          r"\b(?:card|visa|mastercard|credit|payment)\b"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, r"\b(?:phone|tel|call|mobile|fax)\b", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.7,
-         r"\b(?:iban|bank|account|transfer)\b"),
+    Kind("iban", _iban_pattern(), 0.7, r"\b(?:iban|bank|account|transfer)\b"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"\b(?:ssn|social security|tax id)\b", "-"),
 ]
 
@@ -106,7 +127,7 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``pii``, the spans found in each text by start and kind: start, rank of the kind, kind, end, score.
 
     Kinds: email; ip (four parts up to 255); card (12 to 19 digits that pass the
-    Luhn test); phone (9 to 15 digits after a plus sign); iban (mod-97 test); ssn,
+    Luhn test); phone (9 to 15 digits after a plus sign); iban (its country's length, mod-97 test); ssn,
     which counts only near a word that speaks of one.  A null or empty text has
     no spans.
     """
