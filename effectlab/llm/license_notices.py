@@ -19,7 +19,7 @@ FURTHER = {"gnu general public license": "gpl", "mozilla public license": "mpl",
 CHARS_PER_ERROR = 10
 
 _PLAIN = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-_SPANS = "array<struct<label:string,word:long,errors:int,length:int>>"
+_SPANS = "array<struct<label:string,word:long,end:long,errors:int,score:double>>"
 
 
 class Notice:
@@ -33,11 +33,11 @@ class Notice:
         self.exact = f" {phrase} ".encode()
         self.pattern = regex.compile(rf"(?b)(?<= )(?:{regex.escape(phrase)}){{e<={self.errors}}}(?= )")
 
-    def places(self, text: bytes) -> Iterator[tuple[int, int]]:
-        """Starts of the phrase in ``text`` with their number of errors."""
+    def places(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """Start, end and number of errors of every place of the phrase in ``text``."""
         at = text.find(self.exact)
         while at >= 0:
-            yield at + 1, 0
+            yield at + 1, at + len(self.exact) - 1, 0
             at = text.find(self.exact, at + 1)
         if not self.errors:
             return
@@ -53,7 +53,7 @@ class Notice:
             found = self.pattern.search(near)
             if found and start + found.start() > done and sum(found.fuzzy_counts):
                 done = start + found.start()
-                yield done, sum(found.fuzzy_counts)
+                yield done, start + found.end(), sum(found.fuzzy_counts)
 
 
 def _scan(batches: Iterable[pa.RecordBatch], notices: dict[str, str]) -> Iterator[pa.RecordBatch]:
@@ -66,19 +66,22 @@ def _scan(batches: Iterable[pa.RecordBatch], notices: dict[str, str]) -> Iterato
             found = []
             for notice in known:
                 seen, word = 0, -1
-                for at, errors in sorted(notice.places(plain)):
+                for at, end, errors in sorted(notice.places(plain)):
                     word += plain.count(b" ", seen, at)
                     seen = at
-                    found.append({"label": notice.label, "word": word, "errors": errors, "length": len(notice.phrase)})
+                    found.append({"label": notice.label, "word": word, "end": word + plain.count(b" ", at, end) + 1,
+                                  "errors": errors, "score": 1 - errors / len(notice.phrase)})
             counts.append(len(words))
             spans.append(found)
-        kind = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), ("errors", pa.int32()), ("length", pa.int32())]))
+        kind = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), ("end", pa.int64()), ("errors", pa.int32()), ("score", pa.float64())]))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, kind)], ["doc_id", "n_words", "notices"])
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns doc_id, n_words and notices (label, first word from 0, errors, length in characters) for every document.
+    """Columns doc_id, n_words and notices for every document.
+
+    A notice has its label, its words (the first from 0, and the one after the last), errors and score.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in
     lower case.  One error is allowed for every ten characters of a phrase.  A
@@ -94,7 +97,10 @@ def _labels(spans: str) -> Column:
 
 
 def notice_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Labels, places and a score for every document: 1 for an exact notice, less by its share of errors for others."""
+    """Labels, places and a score for every document: 1 for an exact notice, less by its share of errors for others.
+
+    ``spans`` lists every notice as ``label:first word:word after the last``, by place.
+    """
     found = find_notices(docs, BASIC | FURTHER, key, text)
     basic = F.filter("notices", lambda s: (s["errors"] == 0) & s["label"].isin(list(BASIC.values())))
     found = found.withColumn("_basic", basic)
@@ -102,4 +108,6 @@ def notice_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         "doc_id", "n_words", F.size("_basic").cast("long").alias("n_base"),
         F.array_min("_basic.word").alias("first_word"), F.array_max("_basic.word").alias("last_word"),
         _labels("_basic").alias("base_labels"), _labels("notices").alias("labels"),
-        F.coalesce(F.array_max(F.transform("notices", lambda s: 1 - s["errors"] / s["length"])), F.lit(0.0)).alias("score"))
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+        F.array_join(F.transform(F.array_sort(F.transform("notices", lambda s: F.struct(s["word"], s["end"], s["label"]))),
+                                 lambda s: F.concat_ws(":", s["label"], s["word"], s["end"])), ",").alias("spans"))
