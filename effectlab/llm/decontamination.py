@@ -62,23 +62,30 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     (of all words, if the item is shorter).  Items under five words, null and
     empty texts never match; neither do pairs that share no seed.
 
-    The benchmark is broadcast in blocks of about a million seeds, each of which
-    meets all documents, so a broadcast stays small however large the benchmark is.
+    Seeds are broadcast in blocks of about a million, each of which meets all
+    documents.  A seed carries no text, so a broadcast stays small however many
+    items the benchmark has and however long they are; an item's words join only
+    the places where one of its seeds was found.
     """
     items = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("_text"))
-    seeds = materialize(_with_seeds(items, "_text", "item", list(SHORT_MASKS), own=True).where("_seed is not null").distinct(), "benchmark")
-    short = list(SHORT_MASKS) if seeds.where(F.size("item") <= max(most for _, most in SHORT_MASKS.values())).head(1) else []
+    seeds = _with_seeds(items, "_text", "item", list(SHORT_MASKS), own=True).where("_seed is not null")
+    seeds = materialize(seeds.select("item_id", F.xxhash64("item").alias("_item"), F.size("item").alias("_size"), "_seed", "_at").distinct(), "benchmark")
+    short = list(SHORT_MASKS) if seeds.where(F.col("_size") <= max(most for _, most in SHORT_MASKS.values())).head(1) else []
     blocks = seeds.count() // SEEDS_AT_ONCE + 1
     placed = _with_seeds(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text")), "_text", "_doc", short)
     hits = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("_seed"), F.lit(blocks)) == block).withColumnRenamed("_at", "_item_at")
         start = F.col("_at") - F.col("_item_at")
-        same = F.transform("item", lambda word, i: F.coalesce(
-            (F.when(start + i >= 0, F.get("_doc", start + i)) == word).cast("int"), F.lit(0)))
-        met = placed.join(F.broadcast(part), "_seed").select("doc_id", "item_id", start.alias("start"), same.alias("_same"))
+        first = F.greatest(start, F.lit(0))
+        beside = F.slice("_doc", first + 1, start + F.col("_size") - first)
+        met = placed.join(F.broadcast(part), "_seed").select("doc_id", "item_id", "_item", start.alias("start"), beside.alias("_beside"))
         hits = met if hits is None else hits.union(met)
-    hits = materialize(hits.distinct(), "hits")
+    words = materialize(items.select(_word_hashes("_text").alias("item")).select(F.xxhash64("item").alias("_item"), "item").distinct(), "items")
+    same = F.transform("item", lambda word, i: F.coalesce(
+        (F.get("_beside", i + F.least("start", F.lit(0))) == word).cast("int"), F.lit(0)))
+    hits = hits.distinct().join(words, "_item").select("doc_id", "item_id", "start", same.alias("_same"))
+    hits = materialize(hits, "hits")
     width = F.least(F.size("_same"), F.lit(OVERLAP))
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("_same") - width + 1), lambda first: F.aggregate(
         F.slice("_same", first, width), F.lit(0), lambda total, x: total + x)))
