@@ -17,10 +17,10 @@ from effectlab.operators.watermarks import state_cost
 from effectlab.session import scratch_dir
 from effectlab.sources import streams as st
 from effectlab.sources.documents import write_document
-from effectlab.sources.tables import read_in_arrival_order, read_table
+from effectlab.sources.tables import EXPOSURE_LOG_SCHEMA, OUTCOME_LOG_SCHEMA, read_in_arrival_order, read_table
 from effectlab.streaming import ab_stream
 
-BUS_DEADLINE_SECONDS = 3600
+STREAM_DEADLINE_SECONDS = 3600
 
 
 def _logs(spark, base_dir):
@@ -67,19 +67,25 @@ def bus_stream_ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running effect from raw bus records: decode both topics, skip poison records, join until all pairs are counted."""
     expected = ev.counted(ev.interval_pairs(*_bus_events(read_table(spark, base_dir, "bus_messages")))).count()
     out = scratch_dir(spark, "bus_stream_ab_test")
-    run_bus_test(spark, st.read_bus_stream(spark, base_dir), out, expected, BUS_DEADLINE_SECONDS)
+    run_bus_test(spark, st.read_bus_stream(spark, base_dir), out, expected, STREAM_DEADLINE_SECONDS)
     return ab_stream.read_running_ate(spark, out)
 
 
 def run_bus_test(spark: SparkSession, records: DataFrame, out_dir: str, expected_pairs: int | None,
                  deadline_seconds: float, **options) -> dict:
-    """Run the streaming test on bus records until the expected pairs are counted or time is up.
+    """The counted streaming test (see :func:`run_counted_test`) on bus records."""
+    return run_counted_test(spark, *_bus_events(records), out_dir, expected_pairs, deadline_seconds, **options)
+
+
+def run_counted_test(spark: SparkSession, exposures: DataFrame, outcomes: DataFrame, out_dir: str, expected_pairs: int | None,
+                     deadline_seconds: float, **options) -> dict:
+    """Run the streaming test until the expected pairs are counted or time is up.
 
     Writes and returns the document ``report``: completeness, the total effect,
     and the first checkpoints at which peeking and the always-valid sequence
     would have declared a winner.
     """
-    query = ab_stream.start_ab_stream(*_bus_events(records), out_dir, f"{out_dir}/checkpoint", write_pairs=True, **options)
+    query = ab_stream.start_ab_stream(exposures, outcomes, out_dir, f"{out_dir}/checkpoint", write_pairs=True, **options)
     report = ab_stream.await_pairs(spark, query, out_dir, expected_pairs, deadline_seconds)
     if report["pairs"]:
         pairs = spark.read.parquet(f"{out_dir}/pairs")
@@ -89,6 +95,35 @@ def run_bus_test(spark: SparkSession, records: DataFrame, out_dir: str, expected
     return report
 
 
+def stream_against_batch(users: DataFrame, log_dir: str, out_dir: str, deadline_seconds: float = STREAM_DEADLINE_SECONDS) -> DataFrame:
+    """Does the streaming test find the effect of the experiment whose events it reads?
+
+    ``users`` has the arm and the visit of every user; ``log_dir`` holds their
+    events in the tables ``exposures`` and ``outcomes``, one of each per user.
+    Writes the expected pairs and the batch effect to ``meta``, the running effect
+    to ``effects`` and the streaming test's report.  Returns one row with both
+    effects; without any pair it fails.
+    """
+    spark = users.sparkSession
+    t, visit = F.col("treatment"), F.col("visit").cast("double")
+    meta = users.agg(F.count("*").alias("expected_pairs"),
+                     (F.avg(F.when(t == 1, visit)) - F.avg(F.when(t == 0, visit))).alias("batch_ate")).first().asDict()
+    write_document(spark, meta, f"{out_dir}/meta")
+    logs = (st.read_folder_stream(spark, f"{log_dir}/{name}", schema)
+            for name, schema in (("exposures", EXPOSURE_LOG_SCHEMA), ("outcomes", OUTCOME_LOG_SCHEMA)))
+    report = run_counted_test(spark, *logs, f"{out_dir}/stream", meta["expected_pairs"], deadline_seconds)
+    if not report["pairs"]:
+        raise RuntimeError("no joined events yet")
+    ab_stream.read_running_ate(spark, f"{out_dir}/stream").write.parquet(f"{out_dir}/effects")
+    total, batch = report["total"], meta["batch_ate"]
+    agree = None not in (total["ate"], batch) and abs(total["ate"] - batch) <= 0.01 * abs(batch)
+    return spark.createDataFrame(
+        [(meta["expected_pairs"], report["pairs"], report["complete"], total["n_treated"], total["n_control"], total["ate"],
+          total["ci_low"], total["ci_high"], batch, agree)],
+        "expected_pairs long, n_pairs long, complete boolean, n_treated long, n_control long, streaming_ate double, "
+        "ci_low double, ci_high double, batch_ate double, consistent boolean")
+
+
 def event_batch_ate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch effect over all same-user exposure x outcome pairs (no time bound), with its metadata document."""
     found = write_event_meta(spark, base_dir, f"{scratch_dir(spark, 'event_batch_ate')}/meta")

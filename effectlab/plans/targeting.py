@@ -45,23 +45,24 @@ def uplift_at_k(spark: SparkSession, base_dir: str, split: str = "test") -> Data
     return cv.uplift_at_k(ranked, ["strategy"])
 
 
-def decile_table(spark: SparkSession, base_dir: str, split: str = "test") -> DataFrame:
+def decile_table(spark: SparkSession, base_dir: str, split: str = "test", strategies: list[str] = STRATEGIES) -> DataFrame:
     """Treated rate, control rate and uplift per score decile."""
-    ranked = cv.ranked_rows(_long(spark, base_dir, [split], keep_split=False), ["strategy"])
+    ranked = cv.ranked_rows(_long(spark, base_dir, [split], strategies, keep_split=False), ["strategy"])
     return cv.decile_table(ranked, ["strategy"])
 
 
-def _uplift_with_response(spark, base_dir, split="test"):
+def _uplift_with_response(spark, base_dir, split="test", strategies=UPLIFT_STRATEGIES):
     sheet = _sheet(spark, base_dir).where(F.col("split") == split)
     long = sheet.select("user_id", "treatment", "outcome", F.col("response_model").alias("response"),
                         F.inline(F.array(*[F.struct(F.lit(s).alias("strategy"), F.col(s).alias("score"))
-                                           for s in UPLIFT_STRATEGIES])))
+                                           for s in strategies])))
     return long.where(F.col("score").isNotNull() & ~F.isnan("score") & F.col("response").isNotNull())
 
 
-def uplift_segments(spark: SparkSession, base_dir: str, split: str = "test") -> DataFrame:
+def uplift_segments(spark: SparkSession, base_dir: str, split: str = "test",
+                    strategies: list[str] = UPLIFT_STRATEGIES) -> DataFrame:
     """Persuadables, sleeping dogs, sure things and lost causes per uplift strategy."""
-    return cv.segment_table(_uplift_with_response(spark, base_dir, split), ["strategy"])
+    return cv.segment_table(_uplift_with_response(spark, base_dir, split, strategies), ["strategy"])
 
 
 def segment_savings(spark: SparkSession, base_dir: str) -> DataFrame:
