@@ -33,7 +33,7 @@ def weekly_users(spark, weeks):
     rng = np.random.default_rng(3)
     rows = []
     for i, (week, t, y) in enumerate(weeks):
-        # The last user of a week comes just before midnight on Sunday.
+        # Every ninth user comes just before midnight on Sunday.
         at = None if week is None else MONDAY + timedelta(weeks=week, days=7 if i % 9 == 0 else 3) - timedelta(microseconds=1)
         rows.append((i, at, int(t), int(y), *map(float, rng.normal(size=12))))
     return spark.createDataFrame(rows, "user_id long, assigned_at timestamp, treatment int, visit int, "
