@@ -32,6 +32,7 @@ def one_state_partition(spark):
     events.dedup_stream_ab_test,
     events.file_stream_ab_test,
     events.stream_consistency_check,
+    events.stream_interval_join,
 ])
 def test_folder_of_files_streams_like_one_file(spark, sf0001, folders, query):
     one_file, many_files = (sorted(map(repr, query(spark, base).collect())) for base in (sf0001, folders))
