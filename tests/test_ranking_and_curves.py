@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from effectlab.operators import curves as cv
 from effectlab.operators import policy as pol
-from effectlab.operators.ranking import exact_quantiles, running_totals
+from effectlab.operators.ranking import exact_quantiles, range_of, running_totals
 
 
 def scored_frame(n=4000, seed=3):
@@ -211,3 +211,12 @@ def test_quantiles_of_heavily_tied_values(spark):
     probs = [0.0, 0.25, 0.7, 0.7001, 0.9, 0.95, 1.0]
     got = {r["p"]: r["q"] for r in exact_quantiles(df, [], "x", probs).collect()}
     assert got == {p: pytest.approx(np.quantile(values, p)) for p in probs}
+
+
+@pytest.mark.parametrize("n_bounds", [0, 1, 2, 7, 8, 999])
+def test_range_of_a_value_is_found_by_halving(spark, n_bounds):
+    bounds = [float(2 * i) for i in range(n_bounds)]
+    values = [-1.0, 0.0, 1.0, 2.0, 13.0, 14.0, 15.0, 1996.0, 1997.0, float("inf"), None]
+    rows = spark.createDataFrame([(v, bounds) for v in values], "v double, bounds array<double>")
+    found = [r[0] for r in rows.select(range_of(F.col("v"), F.col("bounds"), n_bounds + 1)).collect()]
+    assert found == [None if v is None else 2 * sum(b < v for b in bounds) + (v in bounds) for v in values]
