@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from effectlab.functions.stats import safe_div
-from effectlab.operators.ranking import exact_quantiles, running_totals
+from effectlab.operators.ranking import exact_quantiles, range_of, running_totals
 
 TIE_SEED = 7
 SEGMENTS = ["persuadables", "sure_things", "lost_causes", "sleeping_dogs"]
@@ -248,10 +248,8 @@ def bootstrap_qini(wide: DataFrame, strategies: list[str], reference: str | None
     probs = [i / bins for i in range(1, bins)]
     bounds = long.groupBy("strategy").agg(
         F.array_distinct(F.array_sort(F.percentile_approx("score", probs, 10 * bins))).alias("_bounds"))
-    v = F.col("score")
-    bucket = F.size(F.filter("_bounds", lambda b: b < v)) * 2 + F.array_contains("_bounds", v).cast("int")
     tagged = long.join(bounds, "strategy").select("user_id", "strategy", "treatment", "outcome",
-                                                  bucket.alias("bucket"))
+                                                  range_of(F.col("score"), F.col("_bounds"), bins).alias("bucket"))
     b = F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b")
     w = poisson1_weight(uniform_from_hash(F.col("user_id"), F.col("b"), F.lit(seed))).cast("double")
     t, y = F.col("treatment"), F.col("outcome")
