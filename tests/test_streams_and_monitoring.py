@@ -142,6 +142,27 @@ def test_window_drift_flags_only_shifted_windows(spark):
     assert set(flagged.window_index) == set(range(4, 8))
 
 
+def test_drift_reads_the_reference_once(spark):
+    """The reference is by far the largest input; equal values and features without values don't change the answer."""
+    rng = np.random.default_rng(5)
+    ref = pd.DataFrame({"f0": rng.integers(0, 9, 900) / 2.0, "f1": rng.normal(size=900), "f2": np.nan})
+    stream = pd.DataFrame({"f0": rng.integers(0, 9, 300) / 2.0, "f1": rng.normal(size=300), "f2": 1.0, "_pos": np.arange(300)})
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    reference = spark.createDataFrame(ref).mapInPandas(counted, "f0 double, f1 double, f2 double")
+    rows = drift.window_drift(reference, spark.createDataFrame(stream), list(ref), 100).collect()
+    assert read.value == len(ref)
+    assert len(rows) == 9
+    for r in rows:
+        window = stream[r.feature][r.window_index * 100:(r.window_index + 1) * 100].to_numpy()
+        assert r.d_stat == (None if r.feature == "f2" else pytest.approx(ks_brute(ref[r.feature].to_numpy(), window), abs=1e-12))
+
+
 def test_bus_quarantine_counts_on_tables(spark, sf001):
     got = plan_events.bus_quarantine_counts(spark, sf001).collect()
     total = read_table(spark, sf001, "bus_messages").count()
