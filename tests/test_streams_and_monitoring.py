@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -142,6 +143,25 @@ def test_window_drift_flags_only_shifted_windows(spark):
     assert set(flagged.window_index) == set(range(4, 8))
 
 
+@pytest.mark.parametrize("coalesced", [True, False])
+def test_running_counts_sort_each_value_once(spark, monkeypatch, coalesced):
+    """Values are summed in the range they are dealt to: only the few totals of ranges are windowed afterwards."""
+    monkeypatch.setattr(drift, "materialize", lambda df, name: df.localCheckpoint())
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame([(f, float(x), int(rng.integers(0, 4))) for f in ("f0", "f1", "f2") for x in rng.permutation(400)], columns=["feature", "x", "ref"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    try:
+        found = drift.running_counts(spark.createDataFrame(rows, "feature string, x double, ref long").repartition(5), ["ref"])
+        got = found.toPandas().sort_values(["feature", "x"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    want = rows.sort_values(["feature", "x"])
+    assert got.cum_ref.tolist() == want.groupby("feature").ref.cumsum().tolist()
+    assert got.n_ref.tolist() == want.groupby("feature").ref.transform("sum").tolist()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(feature" in plan and not re.search(r"windowspecdefinition\(feature#\d+, _range", plan)
+
+
 def test_drift_reads_the_reference_once(spark):
     """The reference is by far the largest input; equal values and features without values don't change the answer."""
     rng = np.random.default_rng(5)
